@@ -654,6 +654,12 @@ WHERE extras_type IS NOT NULL GROUP BY extras_type ORDER BY extra_runs DESC, ext
 """
 
 
+# A ball is identified by (id, inning, over, ball); rows sharing it are copies.
+BALL_KEY = ["id", "inning", "over", "ball"]
+# What the innings measures read from a ball, with its key.
+INNINGS_INPUTS = [*BALL_KEY, "total_runs", "is_wicket", "extras_type"]
+
+
 def innings_measures():
     """Per-innings aggregates over distinct balls: runs, wickets, balls, legal balls."""
     legal = F.coalesce(~F.col("extras_type").isin(*ILLEGAL_BALL_EXTRAS), F.lit(True))
@@ -668,10 +674,13 @@ def innings_measures():
 def innings_totals(deliveries: DataFrame) -> DataFrame:
     """Runs, wickets, balls and legal balls of every innings, each distinct ball once.
 
+    Repeated balls are identical rows, and rows sharing a ball key are copies,
+    so de-duplicating the key with the three measured columns removes exactly
+    the repeats while shuffling seven narrow columns instead of whole rows.
     One shuffle by (id, inning) serves both the de-duplication and the
     per-innings aggregation.
     """
-    balls = distinct_rows_within(deliveries, ["id", "inning"])
+    balls = distinct_rows_within(deliveries.select(*INNINGS_INPUTS), ["id", "inning"])
     return balls.groupBy("id", "inning").agg(*innings_measures())
 
 
