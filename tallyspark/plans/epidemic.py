@@ -432,14 +432,22 @@ WINDOW w AS (PARTITION BY location ORDER BY date
 
 
 def peak_new_cases_day(cases: DataFrame) -> DataFrame:
-    """Per country, the largest daily new cases and the earliest day it occurred."""
+    """Per country, the largest daily new cases and the earliest day it occurred.
+
+    One aggregation: the largest (new_cases, -day) pair is the peak value on
+    its earliest day. It runs inside the shuffle by location that picks the
+    latest reports, so the table is read and shuffled once.
+    """
     latest = latest_reports(cases, cluster_by_location=True).where(_country() & F.col("new_cases").isNotNull())
-    per_location = latest.groupBy("location").agg(F.max("new_cases").alias("peak_new_cases"))
-    days = latest.join(per_location, "location").where(F.col("new_cases") == F.col("peak_new_cases"))
+    best = F.max(F.struct(F.col("new_cases").alias("value"), (-F.unix_date("date")).alias("minus_day")))
     return (
-        days.groupBy("location", "peak_new_cases")
-        .agg(F.min("date").alias("peak_date"))
-        .select("location", "peak_date", "peak_new_cases")
+        latest.groupBy("location")
+        .agg(best.alias("_best"))
+        .select(
+            "location",
+            F.date_from_unix_date(-F.col("_best.minus_day")).alias("peak_date"),
+            F.col("_best.value").alias("peak_new_cases"),
+        )
         .orderBy(F.desc("peak_new_cases"), "location")
     )
 
