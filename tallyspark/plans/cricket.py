@@ -207,12 +207,21 @@ SELECT season, count(*) AS n FROM {q.seasons()} WHERE season IS NOT NULL GROUP B
 def season_deliveries(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every ball tagged with its match's season; a match with no balls gives one padded row.
 
-    Balls of unknown matches are dropped. This is the one analysis that must
-    carry every ball through the join, so it is a plain shuffle join with no
-    hint: the match side is the preserved side and cannot be broadcast.
+    Balls of unknown matches are dropped. Written as the outer join's two
+    halves: balls inner-joined to their match rows, plus one padded row per
+    match row whose id no ball carries. In an outer join the preserved (match)
+    side can never be the broadcast side, so every ball would be shuffled; in
+    the inner join adaptive execution may broadcast the match side whenever
+    its measured size is small, and shuffles both sides otherwise. The padded
+    half reads only the ball ids, aggregated to distinct values map-side.
     """
     seasons = with_season(matches).select("id", "season")
-    return seasons.join(deliveries, "id", "left").select("season", *[c for c in deliveries.columns if c != "id"])
+    ball_columns = [c for c in deliveries.columns if c != "id"]
+    tagged = seasons.join(deliveries, "id").select("season", *ball_columns)
+    without_balls = seasons.join(deliveries.select("id").distinct(), "id", "left_anti").select(
+        "season", *[F.lit(None).cast(deliveries.schema[c].dataType).alias(c) for c in ball_columns]
+    )
+    return tagged.unionByName(without_balls)
 
 
 SEASON_DELIVERIES_SQL = f"""
