@@ -465,3 +465,28 @@ def approx_innings_runs_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median innings total per season."""
     return cricket.approx_innings_runs_median(_matches(spark, data_dir), _deliveries(spark, data_dir))
 
+
+
+def bowler_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wickets credited to each bowler."""
+    return cricket.bowler_wickets(_deliveries(spark, data_dir))
+
+
+def batsman_strike_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per 100 balls faced per batsman."""
+    return cricket.batsman_strike_rate(_deliveries(spark, data_dir))
+
+
+def venue_toss_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the toss winner won, per venue."""
+    return cricket.venue_toss_advantage(_matches(spark, data_dir))
+
+
+def season_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played, won, lost and no result per season and side."""
+    return cricket.season_points_table(_matches(spark, data_dir))
+
+
+def death_rate_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per 100 cases per continent over the latest country reports."""
+    return epidemic.death_rate_by_continent(_cases(spark, data_dir))

@@ -721,3 +721,134 @@ def approx_innings_runs_median(matches: DataFrame, deliveries: DataFrame, accura
         )
         .orderBy("season")
     )
+
+
+# ---------------------------------------------------------------- bowling, batting and team tables
+
+# Dismissals credited to the bowler; run outs, retirements and obstruction are not.
+BOWLER_DISMISSALS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
+
+
+def _distinct_balls(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """Each ball once, with ``columns``. Rows sharing a ball key are copies, so the key and the
+    wanted columns are enough to remove repeats; the map-side partial aggregation drops local
+    copies before the shuffle."""
+    return deliveries.select(*BALL_KEY, *columns).distinct()
+
+
+def bowler_wickets(deliveries: DataFrame) -> DataFrame:
+    """Wickets credited to each bowler and balls bowled, each ball once; most wickets first.
+
+    A wicket counts when its dismissal kind is credited to the bowler (see
+    ``BOWLER_DISMISSALS``). Balls include wides and no-balls.
+    """
+    balls = _distinct_balls(deliveries, "bowler", "dismissal_kind")
+    return (
+        balls.where(F.col("bowler").isNotNull())
+        .groupBy("bowler")
+        .agg(
+            F.count_if(F.col("dismissal_kind").isin(*BOWLER_DISMISSALS)).alias("wickets"),
+            F.count(F.lit(1)).alias("n_balls"),
+        )
+        .orderBy(F.desc("wickets"), "bowler")
+    )
+
+
+_CREDITED = ", ".join(f"'{k}'" for k in BOWLER_DISMISSALS)
+
+BOWLER_WICKETS_SQL = f"""
+SELECT bowler, count(*) FILTER (WHERE dismissal_kind IN ({_CREDITED})) AS wickets, count(*) AS n_balls
+FROM (SELECT DISTINCT id, inning, over, ball, bowler, dismissal_kind FROM deliveries)
+WHERE bowler IS NOT NULL GROUP BY bowler ORDER BY wickets DESC, bowler
+"""
+
+
+def batsman_strike_rate(deliveries: DataFrame, min_balls: int = 0) -> DataFrame:
+    """Runs per 100 balls faced for every batsman with at least ``min_balls`` balls faced.
+
+    Each ball once; a wide is not a ball faced, a no-ball is. Highest strike
+    rate first, ties by batsman.
+    """
+    balls = _distinct_balls(deliveries, "batsman", "batsman_runs", "extras_type")
+    faced = F.coalesce(F.col("extras_type") != F.lit("wides"), F.lit(True))
+    per_batsman = (
+        balls.where(F.col("batsman").isNotNull())
+        .groupBy("batsman")
+        .agg(
+            F.coalesce(F.sum("batsman_runs"), F.lit(0).cast("bigint")).alias("runs"),
+            F.count_if(faced).alias("balls_faced"),
+        )
+        .where(F.col("balls_faced") >= F.lit(min_balls))
+    )
+    return per_batsman.withColumn("strike_rate", percent("runs", "balls_faced")).orderBy(
+        F.desc_nulls_last("strike_rate"), "batsman"
+    )
+
+
+BATSMAN_STRIKE_RATE_SQL = f"""
+SELECT batsman, runs, balls_faced, {q.percent('runs', 'balls_faced')} AS strike_rate
+FROM (SELECT batsman, CAST(coalesce(sum(batsman_runs), 0) AS BIGINT) AS runs,
+             count(*) FILTER (WHERE extras_type IS DISTINCT FROM 'wides') AS balls_faced
+      FROM (SELECT DISTINCT id, inning, over, ball, batsman, batsman_runs, extras_type FROM deliveries)
+      WHERE batsman IS NOT NULL GROUP BY batsman)
+ORDER BY strike_rate DESC NULLS LAST, batsman
+"""
+
+
+def venue_toss_advantage(matches: DataFrame) -> DataFrame:
+    """Per venue: decided matches, how many the toss winner won, and that share in percent."""
+    decided = matches.where(F.col("venue").isNotNull() & F.col("winner").isNotNull())
+    return (
+        decided.groupBy("venue")
+        .agg(
+            F.count(F.lit(1)).alias("n_matches"),
+            F.count_if(equals_or_false("toss_winner", "winner")).alias("n_toss_winner_won"),
+        )
+        .withColumn("win_pct", percent("n_toss_winner_won", "n_matches"))
+        .orderBy("venue")
+    )
+
+
+VENUE_TOSS_ADVANTAGE_SQL = f"""
+SELECT venue, n_matches, n_toss_winner_won, {q.percent('n_toss_winner_won', 'n_matches')} AS win_pct
+FROM (SELECT venue, count(*) AS n_matches, count(*) FILTER (WHERE toss_winner = winner) AS n_toss_winner_won
+      FROM matches WHERE venue IS NOT NULL AND winner IS NOT NULL GROUP BY venue)
+ORDER BY venue
+"""
+
+
+def season_points_table(matches: DataFrame) -> DataFrame:
+    """Per season and side (either team column): matches played, won, lost and without result.
+
+    A side wins when ``winner`` equals its name exactly; a match with no
+    winner counts as no result for both sides. Ordered by season, then wins
+    descending, then side.
+    """
+    sides = with_season(matches).where(F.col("season").isNotNull()).select(
+        "season", "winner", F.explode(F.array("team1", "team2")).alias("team")
+    )
+    won = equals_or_false("team", "winner")
+    no_result = F.col("winner").isNull()
+    return (
+        sides.where(F.col("team").isNotNull())
+        .groupBy("season", "team")
+        .agg(
+            F.count(F.lit(1)).alias("played"),
+            F.count_if(won).alias("won"),
+            F.count_if(~won & ~no_result).alias("lost"),
+            F.count_if(no_result).alias("no_result"),
+        )
+        .orderBy("season", F.desc("won"), "team")
+    )
+
+
+SEASON_POINTS_TABLE_SQL = f"""
+SELECT season, team, count(*) AS played,
+       count(*) FILTER (WHERE team = winner) AS won,
+       count(*) FILTER (WHERE winner IS NOT NULL AND team <> winner) AS lost,
+       count(*) FILTER (WHERE winner IS NULL) AS no_result
+FROM (SELECT season, winner, team1 AS team FROM {q.seasons()}
+      UNION ALL SELECT season, winner, team2 FROM {q.seasons()})
+WHERE season IS NOT NULL AND team IS NOT NULL
+GROUP BY season, team ORDER BY season, won DESC, team
+"""

@@ -603,3 +603,30 @@ SELECT p.location, p.n_rows, n.close_match
 FROM per_name p LEFT JOIN normal n ON lower(trim(p.location)) = n.key
 WHERE NOT EXISTS (SELECT 1 FROM names WHERE names.location = p.location)
 """
+
+
+def death_rate_by_continent(cases: DataFrame) -> DataFrame:
+    """Per continent, summed new deaths over summed new cases of its country rows, in percent.
+
+    Uses the latest report per location and day, so revisions and repeats
+    count once. New deaths are converted from text like every death count.
+    Highest rate first, NULLs last, ties by continent.
+    """
+    latest = latest_reports(cases).where(_country())
+    return (
+        latest.groupBy("continent")
+        .agg(
+            F.sum("new_cases").alias("total_cases"),
+            F.sum(text_to_bigint("new_deaths")).alias("total_deaths"),
+        )
+        .withColumn("death_pct", percent("total_deaths", "total_cases"))
+        .orderBy(F.desc_nulls_last("death_pct"), "continent")
+    )
+
+
+DEATH_RATE_BY_CONTINENT_SQL = f"""
+SELECT continent, total_cases, total_deaths, {q.percent('total_deaths', 'total_cases')} AS death_pct
+FROM (SELECT continent, sum(new_cases) AS total_cases, CAST(sum({q.bigint_of('new_deaths')}) AS BIGINT) AS total_deaths
+      FROM {q.latest_cases()} WHERE continent IS NOT NULL GROUP BY continent)
+ORDER BY death_pct DESC NULLS LAST, continent
+"""

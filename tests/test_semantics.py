@@ -445,3 +445,66 @@ def test_schema_types_of_outputs(spark):
     m = _matches(spark, [{"id": 1, "date": "2010-04-01"}])
     assert dict(cricket.matches_with_season(m).dtypes)["season"] == "bigint"
     assert isinstance(cricket.match_count(m).schema["n_matches"].dataType, T.LongType)
+
+
+# ------------------------------------------------------------------ bowling, batting, points, continent rates
+
+
+def test_bowler_wickets_credit_only_bowler_dismissals_and_count_balls_once(spark):
+    rows = [
+        {"id": 1, "ball": 1, "bowler": "X", "dismissal_kind": "bowled", "is_wicket": 1},
+        {"id": 1, "ball": 2, "bowler": "X", "dismissal_kind": "run out", "is_wicket": 1},
+        {"id": 1, "ball": 3, "bowler": "X", "dismissal_kind": "caught and bowled", "is_wicket": 1},
+        {"id": 1, "ball": 4, "bowler": "Y", "extras_type": "wides"},
+    ]
+    d = _deliveries(spark, rows + rows[:1])
+    assert _values(cricket.bowler_wickets(d), "bowler", "wickets", "n_balls") == [("X", 2, 3), ("Y", 0, 1)]
+
+
+def test_strike_rate_excludes_wides_but_not_no_balls(spark):
+    rows = [
+        {"id": 1, "ball": 1, "batsman": "A", "batsman_runs": 4},
+        {"id": 1, "ball": 2, "batsman": "A", "batsman_runs": 0, "extras_type": "wides"},
+        {"id": 1, "ball": 3, "batsman": "A", "batsman_runs": 6, "extras_type": "noballs"},
+        {"id": 1, "ball": 4, "batsman": "A", "batsman_runs": 0},
+        {"id": 1, "ball": 5, "batsman": "B", "batsman_runs": 0, "extras_type": "wides"},
+    ]
+    d = _deliveries(spark, rows + rows[:1])
+    got = _values(cricket.batsman_strike_rate(d), "batsman", "runs", "balls_faced", "strike_rate")
+    assert got == [("A", 10, 3, 10 / 3 * 100), ("B", 0, 0, None)]
+    assert _values(cricket.batsman_strike_rate(d, min_balls=1), "batsman") == ["A"]
+
+
+def test_points_table_counts_both_team_columns(spark):
+    m = _matches(spark, [
+        {"id": 1, "date": "2010-04-01", "team1": "A", "team2": "B", "winner": "A"},
+        {"id": 2, "date": "2010-04-02", "team1": "B", "team2": "C", "winner": None},
+        {"id": 3, "date": "2010-04-03", "team1": "C", "team2": "A", "winner": "a"},
+        {"id": 4, "date": "TBC", "team1": "A", "team2": "B", "winner": "A"},
+    ])
+    got = _values(cricket.season_points_table(m), "team", "played", "won", "lost", "no_result")
+    assert got == [("A", 2, 1, 1, 0), ("B", 2, 0, 1, 1), ("C", 2, 0, 1, 1)]
+
+
+def test_venue_toss_advantage_counts_decided_matches(spark):
+    m = _matches(spark, [
+        {"id": 1, "venue": "G", "toss_winner": "A", "winner": "A"},
+        {"id": 2, "venue": "G", "toss_winner": "A", "winner": "B"},
+        {"id": 3, "venue": "G", "toss_winner": "A", "winner": None},
+        {"id": 4, "venue": "H", "toss_winner": "B", "winner": "B"},
+    ])
+    got = _values(cricket.venue_toss_advantage(m), "venue", "n_matches", "n_toss_winner_won", "win_pct")
+    assert got == [("G", 2, 1, 50.0), ("H", 1, 1, 100.0)]
+
+
+def test_continent_death_rate_uses_latest_country_reports(spark):
+    t0, t1 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    c = _cases(spark, [
+        {"location": "L", "continent": "Asia", "date": D(2021, 1, 1), "new_cases": 100.0, "new_deaths": "9", "reported_at": t0},
+        {"location": "L", "continent": "Asia", "date": D(2021, 1, 1), "new_cases": 200.0, "new_deaths": " 4.0 ", "reported_at": t1},
+        {"location": "M", "continent": "Asia", "date": D(2021, 1, 1), "new_cases": 50.0, "new_deaths": "n/a", "reported_at": t0},
+        {"location": "Asia", "continent": None, "date": D(2021, 1, 1), "new_cases": 999.0, "new_deaths": "99", "reported_at": t0},
+        {"location": "K", "continent": "Europe", "date": D(2021, 1, 1), "new_cases": 0.0, "new_deaths": "1", "reported_at": t0},
+    ])
+    got = _values(epidemic.death_rate_by_continent(c), "continent", "total_cases", "total_deaths", "death_pct")
+    assert got == [("Asia", 250.0, 4, 1.6), ("Europe", 0.0, 1, None)]

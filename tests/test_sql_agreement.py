@@ -91,6 +91,11 @@ ORDERED: dict[str, list[tuple[str, bool]] | None] = {
     "team_name_variants": [("normal_name", False), ("spelling", False)],
     "matches_dedup": None,
     "deliveries_dedup": None,
+    "bowler_wickets": [("wickets", True), ("bowler", False)],
+    "batsman_strike_rate": [("strike_rate", True), ("batsman", False)],
+    "venue_toss_advantage": [("venue", False)],
+    "season_points_table": [("season", False), ("won", True), ("team", False)],
+    "death_rate_by_continent": [("death_pct", True), ("continent", False)],
 }
 
 # Streaming jobs end in the same table as their batch counterparts.
