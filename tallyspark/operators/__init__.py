@@ -10,8 +10,9 @@ from tallyspark.operators.frequency import (
     most_frequent_value,
     share,
     top_k,
+    two_way_counts,
 )
-from tallyspark.operators.joins import join_suffixed
+from tallyspark.operators.joins import join_suffixed, side_by_side
 from tallyspark.operators.profile import column_listing, null_counts, row_count, shape
 from tallyspark.operators.quality import conversion_losses, convert_or_quarantine
 from tallyspark.operators.windows import previous_max, running_total, trailing_days, with_group_max
@@ -36,7 +37,9 @@ __all__ = [
     "running_total",
     "shape",
     "share",
+    "side_by_side",
     "top_k",
     "trailing_days",
+    "two_way_counts",
     "with_group_max",
 ]

@@ -96,3 +96,19 @@ def most_frequent_value(df: DataFrame, value: str):
         .first()
     )
     return None if row is None else row[0]
+
+
+def two_way_counts(df: DataFrame, row: str, column: str, values: list | None = None, count_name: str = "n") -> DataFrame:
+    """Rows per observed (``row``, ``column``) pair of non-NULL values.
+
+    Long form by default: one row per pair that occurs, in key order. With
+    ``values``, wide form instead: one row per ``row`` value and one count
+    column per listed ``column`` value, 0 where a pair never occurs. Listing
+    the values keeps the pivot to one aggregation; without them there is no
+    wide form, since finding them would need a separate pass.
+    """
+    if values is None:
+        return counts_by(df, row, column, count_name=count_name)
+    present = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
+    wide = present.groupBy(row).pivot(column, list(values)).agg(F.count(F.lit(1)))
+    return wide.fillna(0, subset=[str(v) for v in values]).orderBy(row)

@@ -24,3 +24,12 @@ def join_suffixed(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     )
     joined = left.join(renamed, keys, how)
     return joined.select(*keys, *left_rest, *[f"{c}{suffix}" if c in left_rest else c for c in right_rest])
+
+
+def side_by_side(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Two results over the same keys as one table, aligned by key rather than by row position.
+
+    A full outer join on ``keys``: a key present on one side only keeps its
+    row, with NULLs for the other side's columns. Keys appear once.
+    """
+    return join_suffixed(left, right, keys, "full")
