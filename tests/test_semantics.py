@@ -33,7 +33,7 @@ from tallyspark.operators import (
 )
 from tallyspark.plans import cricket, epidemic
 from tallyspark.sources.tables import DAILY_CASES, DAILY_VACCINATIONS, DELIVERIES, MATCHES
-from tallyspark.sources.views import read_view, store_view
+from tallyspark.sources.views import read_view, store_catalog_view, store_view
 
 D = dt.date
 
@@ -508,3 +508,14 @@ def test_continent_death_rate_uses_latest_country_reports(spark):
     ])
     got = _values(epidemic.death_rate_by_continent(c), "continent", "total_cases", "total_deaths", "death_pct")
     assert got == [("Asia", 250.0, 4, 1.6), ("Europe", 0.0, 1, None)]
+
+
+def test_catalog_view_reads_a_catalog_table(spark, scratch):
+    spark.createDataFrame([("Asia", 3.0), ("Asia", 5.0), ("Africa", 1.0)], "continent string, total_cases double") \
+        .write.option("path", f"{scratch}/peaks_table").saveAsTable("tallyspark_test_cases")
+    store_catalog_view(spark, "tallyspark_test_catalog_view",
+                       "SELECT continent, max(total_cases) AS peak_cases FROM tallyspark_test_cases GROUP BY continent")
+    store_catalog_view(spark, "tallyspark_test_catalog_view",
+                       "SELECT continent, min(total_cases) AS peak_cases FROM tallyspark_test_cases GROUP BY continent")
+    got = sorted(tuple(r) for r in read_view(spark, "tallyspark_test_catalog_view").collect())
+    assert got == [("Africa", 1.0), ("Asia", 3.0)]
