@@ -1,6 +1,6 @@
 """Reusable DataFrame building blocks."""
 
-from tallyspark.operators.dedup import distinct_rows, distinct_rows_within, latest_per_key
+from tallyspark.operators.dedup import distinct_rows, latest_per_key
 from tallyspark.operators.frequency import (
     counts_by,
     frequency,
@@ -23,7 +23,6 @@ __all__ = [
     "convert_or_quarantine",
     "counts_by",
     "distinct_rows",
-    "distinct_rows_within",
     "frequency",
     "join_suffixed",
     "keep_largest",

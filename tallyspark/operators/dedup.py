@@ -1,4 +1,11 @@
-"""Removing repeated rows and superseded reports."""
+"""Removing repeated rows and superseded reports.
+
+Both operators collapse copies inside each map task before anything is
+shuffled, so a key whose copies make up a large share of the table reaches
+the reducers as at most one row per map task instead of all of its copies.
+Neither shuffles on fewer columns than the key: that would route every copy
+of a hot key into one task.
+"""
 
 from __future__ import annotations
 
@@ -6,30 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], version: str, cluster_by: list[str] | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """One row per ``keys``: the one with the greatest ``version``.
 
     Written as ``row_number() == 1``, which Spark plans with a partial
     per-key limit before the shuffle, so superseded copies never cross the
-    network. ``cluster_by`` (a subset of ``keys``) shuffles on fewer columns
-    instead, so that later windows and aggregations on those columns reuse
-    the same partitioning.
+    network.
     """
-    source = df.repartition(*cluster_by) if cluster_by else df
     w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-    return source.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, all columns compared and NULL equal to NULL."""
-    return df.distinct()
-
+    """One row per distinct row, all columns compared and NULL equal to NULL.
 
-def distinct_rows_within(df: DataFrame, cluster_by: list[str]) -> DataFrame:
-    """``distinct_rows`` shuffled on ``cluster_by`` only.
-
-    Identical rows agree on every column, so they meet in the same partition
-    when the shuffle uses a subset of the columns. A following aggregation on
-    ``cluster_by`` then needs no second shuffle.
+    Planned as a partial aggregation on every column before the shuffle.
     """
-    return df.repartition(*cluster_by).distinct()
+    return df.distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import ISO_DATE, parse_date, year_of
 from tallyspark.functions.numbers import percent, ratio
 from tallyspark.functions.predicates import differs_keep_null, equals_or_false
-from tallyspark.operators.dedup import distinct_rows, distinct_rows_within
+from tallyspark.operators.dedup import distinct_rows
 from tallyspark.operators.frequency import (
     counts_by,
     frequency,
@@ -686,10 +686,11 @@ def innings_totals(deliveries: DataFrame) -> DataFrame:
     Repeated balls are identical rows, and rows sharing a ball key are copies,
     so de-duplicating the key with the three measured columns removes exactly
     the repeats while shuffling seven narrow columns instead of whole rows.
-    One shuffle by (id, inning) serves both the de-duplication and the
-    per-innings aggregation.
+    Copies collapse map-side before the de-duplication shuffle, and the
+    per-innings sums are combined map-side before theirs, so neither a ball
+    repeated many times nor a very long innings lands whole in one task.
     """
-    balls = distinct_rows_within(deliveries.select(*INNINGS_INPUTS), ["id", "inning"])
+    balls = distinct_rows(deliveries.select(*INNINGS_INPUTS))
     return balls.groupBy("id", "inning").agg(*innings_measures())
 
 

@@ -335,17 +335,16 @@ FROM ({_CUMULATIVE}) ORDER BY location, date
 # ---------------------------------------------------------------- latest report per day
 
 
-def latest_reports(cases: DataFrame, cluster_by_location: bool = False) -> DataFrame:
+def latest_reports(cases: DataFrame) -> DataFrame:
     """One report per (location, date): the one published last.
 
-    ``cluster_by_location`` shuffles by location alone, for callers that go
-    on to work per location: their windows and aggregations then reuse this
-    shuffle. A location holds at most one row per calendar day and revision,
-    so no partition grows with the table.
+    Superseded and repeated reports are dropped inside each map task before
+    the shuffle by (location, date). Analyses that go on to work per location
+    shuffle these rows again by location: after this step a location holds at
+    most one row per calendar day, so no task grows with the table or with
+    the number of copies.
     """
-    return latest_per_key(
-        cases, ["location", "date"], "reported_at", ["location"] if cluster_by_location else None
-    )
+    return latest_per_key(cases, ["location", "date"], "reported_at")
 
 
 daily_cases_latest = latest_reports
@@ -355,7 +354,7 @@ DAILY_CASES_LATEST_SQL = f"SELECT * FROM {q.latest_cases()}"
 
 def cases_downward_corrections(cases: DataFrame) -> DataFrame:
     """Days on which a location's cumulative cases fall below its peak on earlier dates."""
-    latest = latest_reports(cases, cluster_by_location=True)
+    latest = latest_reports(cases)
     with_peak = latest.select(
         "location",
         "date",
@@ -396,7 +395,7 @@ ORDER BY total_cases DESC NULLS LAST, continent
 
 def weekly_new_cases(cases: DataFrame) -> DataFrame:
     """New cases per location and Monday-based calendar week, with the number of days reported."""
-    latest = latest_reports(cases, cluster_by_location=True)
+    latest = latest_reports(cases)
     return latest.groupBy("location", F.trunc("date", "week").alias("week_start")).agg(
         F.sum("new_cases").alias("new_cases"), F.count(F.lit(1)).alias("n_days")
     )
@@ -411,7 +410,7 @@ FROM {q.latest_cases()} GROUP BY location, week_start
 
 def seven_day_average_cases(cases: DataFrame) -> DataFrame:
     """Mean of new cases over the seven calendar days ending on each report's date."""
-    latest = latest_reports(cases, cluster_by_location=True)
+    latest = latest_reports(cases)
     week = trailing_days("location", "date", 7)
     return latest.select(
         "location",
@@ -438,7 +437,7 @@ def peak_new_cases_day(cases: DataFrame) -> DataFrame:
     its earliest day. It runs inside the shuffle by location that picks the
     latest reports, so the table is read and shuffled once.
     """
-    latest = latest_reports(cases, cluster_by_location=True).where(_country() & F.col("new_cases").isNotNull())
+    latest = latest_reports(cases).where(_country() & F.col("new_cases").isNotNull())
     best = F.max(F.struct(F.col("new_cases").alias("value"), (-F.unix_date("date")).alias("minus_day")))
     return (
         latest.groupBy("location")
@@ -556,14 +555,11 @@ DAILY_VACCINATIONS_TYPED_SQL = _typed_sql(
 def vaccination_report_conflicts(vaccinations: DataFrame) -> DataFrame:
     """Location-days with at least two different vaccination reports.
 
-    Shuffled once by (location, date): the distinct-row step and the per-day
-    counts both run inside that partitioning.
+    Identical rows are counted map-side first, so copies collapse before the
+    shuffle; the per-day counts then work on distinct rows, with their own
+    partial aggregation.
     """
-    per_row = (
-        vaccinations.repartition("location", "date")
-        .groupBy(*vaccinations.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    per_row = vaccinations.groupBy(*vaccinations.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy("location", "date")
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

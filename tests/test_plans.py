@@ -96,13 +96,23 @@ def test_balls_are_aggregated_per_match_before_the_join(spark, data_dir, name):
     assert "Scan parquet" in plan
 
 
+def _exchanges_fed_by_partial_aggregates(plan: str) -> bool:
+    """Every shuffle in the plan's tree reads the output of a map-side (partial) aggregation."""
+    lines = [ln.strip(" :+-") for ln in plan.split("\n\n")[0].splitlines()]
+    return all(lines[i + 1].startswith("HashAggregate") for i, ln in enumerate(lines) if ln.startswith("Exchange"))
+
+
 def test_innings_shuffle_carries_only_the_ball_key_and_measures(spark, data_dir):
     plan = plan_of(jobs.innings_totals(spark, data_dir))
     (block,) = scans(plan)
     assert "ReadSchema: struct<id:bigint,inning:bigint,over:bigint,ball:bigint,total_runs:bigint," \
            "is_wicket:bigint,extras_type:string>" in block
-    tree = plan.split("\n\n")[0]
-    assert tree.count("Exchange") == 1
+    assert _exchanges_fed_by_partial_aggregates(plan)
+
+
+@pytest.mark.parametrize("name", ["vaccination_report_conflicts", "deliveries_dedup", "matches_dedup"])
+def test_copies_collapse_before_every_shuffle(spark, data_dir, name):
+    assert _exchanges_fed_by_partial_aggregates(plan_of(getattr(jobs, name)(spark, data_dir)))
 
 
 def test_running_dose_totals_filter_countries_at_the_scan(spark, data_dir):

@@ -297,8 +297,8 @@ def test_latest_report_wins_wherever_it_sits(spark):
     ])
     got = sorted(_values(epidemic.latest_reports(c), "location", "date", "total_cases"))
     assert got == [("L", D(2021, 1, 1), 10.0), ("L", D(2021, 1, 2), 6.0), ("l", D(2021, 1, 2), 1.0)]
-    clustered = latest_per_key(c, ["location", "date"], "reported_at", ["location"])
-    assert sorted(_values(clustered, "location", "date", "total_cases")) == got
+    generic = latest_per_key(c.repartition(3), ["location", "date"], "reported_at")
+    assert sorted(_values(generic, "location", "date", "total_cases")) == got
 
 
 def test_innings_totals_count_each_ball_once(spark):
