@@ -294,18 +294,31 @@ def cumulative_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFr
     The join comes first, so doses on dates missing from the case reports do
     not count and repeated reports on either side multiply. Reports sharing a
     date share a total.
+
+    Computed as a two-pass prefix sum, so no task ever holds a location's
+    joined pairs: the pairs are summed per location-day (they arrive
+    partitioned by location and date from the join, so this needs no
+    shuffle), the running window runs over those day totals, at most one row
+    per calendar day, and the totals join back to the pairs on (location,
+    date). Both uses of the pairs share the same scans and shuffles, and both
+    joins are inner joins, whose skewed partitions adaptive execution can split.
     """
-    joined = cases.where(_country()).select("continent", "location", "date", "population").join(
-        vaccinations.select("location", "date", "new_vaccinations"), ["location", "date"], "inner"
+    case_rows = cases.where(_country()).select("continent", "location", "date", "population")
+    dose_rows = vaccinations.select("location", "date", "new_vaccinations")
+    pairs = case_rows.join(dose_rows, ["location", "date"], "inner")
+    day_totals = pairs.groupBy("location", "date").agg(
+        F.sum(text_to_bigint("new_vaccinations")).alias("_day_doses")
     )
-    return joined.select(
-        "continent",
+    running = day_totals.select(
         "location",
         "date",
-        "population",
-        "new_vaccinations",
-        running_total(text_to_bigint("new_vaccinations"), "location", "date").alias("cumulative_vaccinations"),
-    ).orderBy("location", "date")
+        running_total(F.col("_day_doses"), "location", "date").alias("cumulative_vaccinations"),
+    )
+    return (
+        pairs.join(running, ["location", "date"], "inner")
+        .select("continent", "location", "date", "population", "new_vaccinations", "cumulative_vaccinations")
+        .orderBy("location", "date")
+    )
 
 
 _CUMULATIVE = f"""
