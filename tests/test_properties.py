@@ -73,7 +73,7 @@ def test_running_total_ends_at_the_group_sum_under_any_partitioning(spark, rows,
         assert {r["cum"] for r in with_total if r["loc"] == loc and r["d"] == last_day} == {want}
 
 
-def _reference_bigint(text):
+def _plain_bigint(text):
     """The integer rule in plain Python: trim spaces, a decimal number, truncate toward zero, 64 bits."""
     if text is None:
         return None
@@ -89,7 +89,7 @@ def _reference_bigint(text):
 def test_text_to_bigint_matches_the_plain_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["n"] for r in df.select("i", text_to_bigint("t").alias("n")).collect()}
-    assert got == {i: _reference_bigint(t) for i, t in enumerate(texts)}
+    assert got == {i: _plain_bigint(t) for i, t in enumerate(texts)}
 
 
 balls = st.lists(

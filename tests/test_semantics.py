@@ -1,7 +1,8 @@
 """The library's NULL, tie, cast, date, frame and join rules, on small tables built here.
 
 Each test builds a handful of rows, including awkward ones (NULLs, ties,
-repeated rows, padded or re-cased text), and checks the exact result.
+repeated rows, padded or re-cased text), and checks the exact result. All
+names, places and figures in these rows are made up for the tests.
 """
 
 from __future__ import annotations
