@@ -17,7 +17,7 @@ def shared_dir(spark: SparkSession) -> str:
     driver can reach. A machine-local temporary folder would break as soon as
     a task runs on another host or an executor is replaced.
     """
-    base = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    base = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by all executors"
@@ -34,12 +34,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tallyspark/{job}/{uuid.uuid4().hex}"
 
 
-def build_session(master: str | None = None, app_name: str = "tallyspark") -> SparkSession:
+def build_session(
+    master: str | None = None, app_name: str = "tallyspark", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A session with the settings these jobs are tuned for.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes,
     which is what keeps the same code right for both small samples and large
-    inputs. On a cluster, leave ``master`` unset and let spark-submit decide.
+    inputs. Streaming state goes to the RocksDB state store, on local disk
+    rather than executor heap, since the streaming jobs keep one entry per
+    location-day or per distinct ball. A stream must resume with the state
+    store it started with. On a cluster, leave ``master`` unset and let
+    spark-submit decide. ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for
+    clusters that do not name one; it can only be set when the session is
+    built, not on a running session.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -48,7 +56,13 @@ def build_session(master: str | None = None, app_name: str = "tallyspark") -> Sp
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_DIR_CONF, checkpoint_dir)
     return builder.getOrCreate()

@@ -32,7 +32,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyspark-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyspark-tests-"))
     yield session
     session.stop()
 
