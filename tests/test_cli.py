@@ -37,3 +37,12 @@ def test_two_way_counts_long_and_wide(spark):
     wide = two_way_counts(df, "season", "decision", ["bat", "field"])
     assert wide.columns == ["season", "bat", "field"]
     assert [tuple(r) for r in wide.collect()] == [(2010, 2, 1), (2011, 0, 1)]
+
+
+def test_each_run_gets_a_new_folder_under_the_shared_one(spark):
+    from tallyspark.session import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    first, second = run_dir(spark, "some_job"), run_dir(spark, "some_job")
+    assert first != second
+    assert first.startswith(f"{base}/tallyspark/some_job/") and second.startswith(f"{base}/tallyspark/some_job/")
