@@ -1,9 +1,15 @@
 """Incremental jobs on Structured Streaming."""
 
-from tallyspark.streaming.innings import innings_updates, read_innings_totals, start_innings_totals
+from tallyspark.streaming.innings import (
+    innings_updates,
+    read_innings_totals,
+    snapshot_innings_totals,
+    start_innings_totals,
+)
 from tallyspark.streaming.latest_reports import (
     latest_reports_updates,
     read_latest_reports,
+    snapshot_latest_reports,
     start_latest_reports,
 )
 
@@ -12,6 +18,8 @@ __all__ = [
     "latest_reports_updates",
     "read_innings_totals",
     "read_latest_reports",
+    "snapshot_innings_totals",
+    "snapshot_latest_reports",
     "start_innings_totals",
     "start_latest_reports",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.sources.tables import DAILY_CASES
-from tallyspark.streaming.kept_table import batch_writer, read_kept
+from tallyspark.streaming.kept_table import batch_writer, read_kept, write_snapshot
 
 KEYS = ["location", "date"]
 COLUMNS = DAILY_CASES.fieldNames()
@@ -60,6 +60,13 @@ def start_latest_reports(
     return writer.start()
 
 
-def read_latest_reports(spark: SparkSession, kept_dir: str) -> DataFrame:
+def read_latest_reports(spark: SparkSession, kept_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """The kept table: one row per (location, date), all report columns."""
-    return read_kept(spark, kept_dir, KEYS, COLUMNS)
+    return read_kept(spark, kept_dir, KEYS, COLUMNS, snapshot_dir)
+
+
+def snapshot_latest_reports(
+    spark: SparkSession, kept_dir: str, snapshot_dir: str, previous_snapshot_dir: str | None = None
+) -> None:
+    """Store the current kept table in the new folder ``snapshot_dir`` (see ``write_snapshot``)."""
+    write_snapshot(spark, kept_dir, snapshot_dir, KEYS, COLUMNS, previous_snapshot_dir)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -16,7 +19,7 @@ from tallyspark.streaming import (
     start_innings_totals,
     start_latest_reports,
 )
-from tallyspark.streaming.kept_table import batch_writer, read_kept
+from tallyspark.streaming.kept_table import batch_writer, read_kept, write_snapshot
 
 
 def _split_in_file_order(table_path: str, out_dir: str, parts: int) -> list[str]:
@@ -97,3 +100,31 @@ def test_replayed_micro_batch_overwrites_its_own_upserts(spark, scratch):
     write(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
     got = sorted(tuple(r) for r in read_kept(spark, kept, ["k"], ["k", "v"]).collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_snapshots_cover_earlier_batches_without_changing_the_result(spark, scratch):
+    kept, snap1, snap2 = f"{scratch}/kept", f"{scratch}/snap1", f"{scratch}/snap2"
+    write = batch_writer(kept)
+    schema = "k string, v int"
+    write(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    write_snapshot(spark, kept, snap1, ["k"], ["k", "v"])
+    write(spark.createDataFrame([("b", 3)], schema), 2)
+    write_snapshot(spark, kept, snap2, ["k"], ["k", "v"], previous_snapshot_dir=snap1)
+    write(spark.createDataFrame([("c", 4), ("d", 4)], schema), 3)
+    want = [("a", 2), ("b", 3), ("c", 4), ("d", 4)]
+    for snapshot in (None, snap1, snap2):
+        assert sorted(tuple(r) for r in read_kept(spark, kept, ["k"], ["k", "v"], snapshot).collect()) == want
+
+
+def test_reading_from_a_snapshot_prunes_covered_batches(spark, scratch):
+    kept, snap = f"{scratch}/kept", f"{scratch}/snap"
+    write = batch_writer(kept)
+    for i in range(3):
+        write(spark.createDataFrame([(f"k{i}", i)], "k string, v int"), i)
+    write_snapshot(spark, kept, snap, ["k"], ["k", "v"])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        read_kept(spark, kept, ["k"], ["k", "v"], snap).explain(mode="formatted")
+    filters = [ln for ln in out.getvalue().splitlines() if ln.startswith("PartitionFilters:")]
+    assert any(re.search(r"batch_id#\d+ > Subquery", ln) for ln in filters)
