@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import types as T
 
-from tallyspark.sources.csv import MISSING_TOKENS, read_csv
+from tallyspark.sources.csv import MISSING_TOKENS, infer_schema, read_csv
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -55,3 +55,19 @@ def test_declared_types_and_names(spark, scratch):
     df = read_csv(spark, _write(scratch, "a,b,c,d\n1,x,2.5,3\n"), SCHEMA)
     assert df.dtypes == [("id", "bigint"), ("name", "string"), ("score", "double"), ("runs", "bigint")]
     assert [tuple(r) for r in df.collect()] == [(1, "x", 2.5, 3)]
+
+
+def test_inferred_types_ignore_missing_value_tokens(spark, scratch):
+    # Made-up rows: a stray NA in an integer column, a decimal column, text, and an all-missing column.
+    text = (
+        "id,score,name,note\n"
+        "1,1.5,x,NA\n"
+        "NA,2,y,\n"
+        "3,NaN,12,N/A\n"
+    )
+    path = _write(scratch, text)
+    schema = infer_schema(spark, path)
+    assert [(f.name, f.dataType.simpleString()) for f in schema.fields] == [
+        ("id", "bigint"), ("score", "double"), ("name", "string"), ("note", "string")]
+    got = sorted((tuple(r) for r in read_csv(spark, path).collect()), key=str)
+    assert got == [(1, 1.5, "x", None), (3, None, "12", None), (None, 2.0, "y", None)]
