@@ -490,3 +490,8 @@ def season_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def death_rate_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per 100 cases per continent over the latest country reports."""
     return epidemic.death_rate_by_continent(_cases(spark, data_dir))
+
+
+def bowler_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs conceded per six legal balls per bowler."""
+    return cricket.bowler_economy(_deliveries(spark, data_dir))

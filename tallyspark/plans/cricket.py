@@ -853,3 +853,47 @@ FROM (SELECT season, winner, team1 AS team FROM {q.seasons()}
 WHERE season IS NOT NULL AND team IS NOT NULL
 GROUP BY season, team ORDER BY season, won DESC, team
 """
+
+
+# Extras charged to the bowler's runs conceded; byes, leg byes and penalty runs are not.
+BOWLER_CHARGED_EXTRAS = ("wides", "noballs")
+
+
+def bowler_economy(deliveries: DataFrame, min_balls: int = 0) -> DataFrame:
+    """Runs conceded per six legal balls for every bowler with at least ``min_balls`` legal balls.
+
+    Each ball once. Runs conceded are the batsman's runs plus wide and
+    no-ball extras; legal balls exclude wides and no-balls. Lowest economy
+    first (NULL, for no legal balls, last), ties by bowler.
+    """
+    balls = _distinct_balls(deliveries, "bowler", "batsman_runs", "extra_runs", "extras_type")
+    charged = F.when(F.col("extras_type").isin(*BOWLER_CHARGED_EXTRAS), F.col("extra_runs")).otherwise(F.lit(0))
+    legal = F.coalesce(~F.col("extras_type").isin(*ILLEGAL_BALL_EXTRAS), F.lit(True))
+    per_bowler = (
+        balls.where(F.col("bowler").isNotNull())
+        .groupBy("bowler")
+        .agg(
+            F.coalesce(F.sum(F.coalesce(F.col("batsman_runs"), F.lit(0)) + F.coalesce(charged, F.lit(0))),
+                       F.lit(0).cast("bigint")).alias("runs_conceded"),
+            F.count_if(legal).alias("legal_balls"),
+        )
+        .where(F.col("legal_balls") >= F.lit(min_balls))
+    )
+    return per_bowler.withColumn("economy", ratio("runs_conceded", "legal_balls") * F.lit(6.0)).orderBy(
+        F.asc_nulls_last("economy"), "bowler"
+    )
+
+
+_CHARGED = ", ".join(f"'{e}'" for e in BOWLER_CHARGED_EXTRAS)
+
+BOWLER_ECONOMY_SQL = f"""
+SELECT bowler, runs_conceded, legal_balls, {q.ratio('runs_conceded', 'legal_balls')} * 6.0 AS economy
+FROM (SELECT bowler,
+             CAST(coalesce(sum(coalesce(batsman_runs, 0)
+                  + CASE WHEN extras_type IN ({_CHARGED}) THEN coalesce(extra_runs, 0) ELSE 0 END), 0) AS BIGINT)
+                 AS runs_conceded,
+             count(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ({_ILLEGAL})) AS legal_balls
+      FROM (SELECT DISTINCT id, inning, over, ball, bowler, batsman_runs, extra_runs, extras_type FROM deliveries)
+      WHERE bowler IS NOT NULL GROUP BY bowler)
+ORDER BY economy ASC NULLS LAST, bowler
+"""

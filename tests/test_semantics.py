@@ -520,3 +520,19 @@ def test_catalog_view_reads_a_catalog_table(spark, scratch):
                        "SELECT continent, min(total_cases) AS peak_cases FROM tallyspark_test_cases GROUP BY continent")
     got = sorted(tuple(r) for r in read_view(spark, "tallyspark_test_catalog_view").collect())
     assert got == [("Africa", 1.0), ("Asia", 3.0)]
+
+
+def test_bowler_economy_charges_wides_and_no_balls_but_not_byes(spark):
+    rows = [
+        {"id": 1, "ball": 1, "bowler": "X", "batsman_runs": 4},
+        {"id": 1, "ball": 2, "bowler": "X", "extras_type": "wides", "extra_runs": 1},
+        {"id": 1, "ball": 3, "bowler": "X", "batsman_runs": 2, "extras_type": "noballs", "extra_runs": 1},
+        {"id": 1, "ball": 4, "bowler": "X", "extras_type": "byes", "extra_runs": 4},
+        {"id": 1, "ball": 5, "bowler": "X", "batsman_runs": None},
+        {"id": 1, "ball": 6, "bowler": "Y", "extras_type": "wides", "extra_runs": 5},
+    ]
+    d = _deliveries(spark, rows + rows[:2])
+    got = _values(cricket.bowler_economy(d), "bowler", "runs_conceded", "legal_balls", "economy")
+    assert got == [("X", 8, 3, 16.0), ("Y", 5, 0, None)]
+    # A parameter, not a cap: bowlers below the minimum are left out, nothing else changes.
+    assert _values(cricket.bowler_economy(d, min_balls=1), "bowler") == ["X"]

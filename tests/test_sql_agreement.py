@@ -96,6 +96,7 @@ ORDERED: dict[str, list[tuple[str, bool]] | None] = {
     "venue_toss_advantage": [("venue", False)],
     "season_points_table": [("season", False), ("won", True), ("team", False)],
     "death_rate_by_continent": [("death_pct", True), ("continent", False)],
+    "bowler_economy": [("economy", False), ("bowler", False)],
 }
 
 # Streaming jobs end in the same table as their batch counterparts.
