@@ -34,10 +34,10 @@ def text_to_bigint(c: Column | str) -> Column:
     digits are cast, so truncation is exact for any number of fraction digits.
     """
     t = F.trim(_col(c))
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    whole = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(t.rlike(DECIMAL_TEXT), F.concat(sign, whole).try_cast("bigint"))
+    # Once the text is known to be a decimal number, its integer part is the text before the point.
+    whole = F.substring_index(t, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(t.rlike(DECIMAL_TEXT), whole.try_cast("bigint"))
 
 
 def text_to_double(c: Column | str) -> Column:
