@@ -536,3 +536,30 @@ def test_bowler_economy_charges_wides_and_no_balls_but_not_byes(spark):
     assert got == [("X", 8, 3, 16.0), ("Y", 5, 0, None)]
     # A parameter, not a cap: bowlers below the minimum are left out, nothing else changes.
     assert _values(cricket.bowler_economy(d, min_balls=1), "bowler") == ["X"]
+
+
+# ------------------------------------------------------------------ one key holding most of the table
+
+
+def test_heavily_copied_keys_still_count_once(spark):
+    t0, t1 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    hot_report = {"location": "L", "continent": "C", "date": D(2021, 1, 2), "new_cases": 5.0, "total_cases": 9.0,
+                  "reported_at": t0}
+    reports = [hot_report] * 3000 + [
+        {"location": "L", "continent": "C", "date": D(2021, 1, 1), "new_cases": 4.0, "total_cases": 4.0, "reported_at": t0},
+        {**hot_report, "new_cases": 7.0, "total_cases": 11.0, "reported_at": t1},
+        {"location": "M", "continent": "C", "date": D(2021, 1, 1), "new_cases": 1.0, "total_cases": 1.0, "reported_at": t0},
+    ]
+    c = _cases(spark, reports).repartition(7)
+    assert sorted(_values(epidemic.latest_reports(c), "location", "date", "new_cases")) == [
+        ("L", D(2021, 1, 1), 4.0), ("L", D(2021, 1, 2), 7.0), ("M", D(2021, 1, 1), 1.0)]
+    assert _values(epidemic.continent_case_totals(c), "continent", "total_cases", "n_locations") == [("C", 12.0, 2)]
+
+    hot_ball = {"id": 1, "inning": 1, "over": 0, "ball": 1, "bowler": "X", "batsman": "A", "batsman_runs": 4,
+                "total_runs": 4, "is_wicket": 1, "dismissal_kind": "bowled"}
+    balls = [hot_ball] * 3000 + [{"id": 1, "inning": 1, "over": 0, "ball": 2, "bowler": "X", "batsman": "A",
+                                  "batsman_runs": 1, "total_runs": 1}]
+    d = _deliveries(spark, balls).repartition(7)
+    assert _values(cricket.innings_totals(d), "runs", "wickets", "balls") == [(5, 1, 2)]
+    assert _values(cricket.bowler_wickets(d), "bowler", "wickets", "n_balls") == [("X", 1, 2)]
+    assert _values(cricket.batsman_strike_rate(d), "batsman", "runs", "balls_faced") == [("A", 5, 2)]
