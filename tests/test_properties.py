@@ -127,3 +127,76 @@ def test_innings_totals_are_independent_of_partitioning_and_repeats(spark, keys,
         assert (r["runs"], r["balls"], r["legal_balls"]) == (
             want[(r["id"], r["inning"], "runs")], want[(r["id"], r["inning"], "balls")],
             want[(r["id"], r["inning"], "legal")])
+
+
+# ------------------------------------------------------------------ agreement with pandas on generated match frames
+
+teams = st.one_of(st.none(), st.sampled_from(["X", "Y", "X "]))
+dates = st.one_of(st.none(), st.sampled_from(["2010-04-01", "2011-05-02", "18/04/2008", "TBC", "2015-02-30", ""]))
+match_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 5)), dates, teams, teams,
+                                st.one_of(st.none(), st.sampled_from(["Pune", "pune", "Delhi"]))),
+                      min_size=0, max_size=30)
+
+
+def _match_frames(spark, rows):
+    from tallyspark.sources.tables import MATCHES
+
+    full = [{"id": i, "date": d, "toss_winner": t, "winner": w, "city": c} for i, d, t, w, c in rows]
+    data = [tuple(r.get(f.name) for f in MATCHES.fields) for r in full]
+    pdf = pd.DataFrame(full, columns=["id", "date", "toss_winner", "winner", "city"])
+    return spark.createDataFrame(data, MATCHES), pdf
+
+
+def _pandas_season(pdf):
+    parsed = pd.to_datetime(pdf.date.str.strip(), format="%Y-%m-%d", errors="coerce")
+    return parsed.dt.year
+
+
+@SETTINGS
+@given(rows=match_rows)
+def test_toss_flag_counts_match_pandas_equality(spark, rows):
+    df, pdf = _match_frames(spark, rows)
+    got = {r["toss_winner_won"]: r["n"] for r in cricket.toss_winner_won_counts(df).collect()}
+    want = {bool(k): int(v) for k, v in (pdf.toss_winner == pdf.winner).value_counts().items()}
+    assert got == want
+
+
+@SETTINGS
+@given(rows=match_rows)
+def test_matches_per_season_match_pandas_grouped_count(spark, rows):
+    df, pdf = _match_frames(spark, rows)
+    got = {r["season"]: r["n_matches"] for r in cricket.matches_per_season(df).collect()}
+    pdf = pdf.assign(season=_pandas_season(pdf), id=pdf.id.astype("float"))
+    want = {int(k): int(v) for k, v in pdf.groupby("season")["id"].count().items()}
+    assert got == want
+
+
+@SETTINGS
+@given(rows=match_rows)
+def test_distinct_cities_match_pandas_unique(spark, rows):
+    df, pdf = _match_frames(spark, rows)
+    got = Counter(r["city"] for r in cricket.distinct_cities(df).collect())
+    want = Counter(None if pd.isna(c) else c for c in pdf.city.unique())
+    assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 6)),
+                               st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=32))),
+                     min_size=0, max_size=30))
+def test_run_sums_and_null_profile_match_pandas(spark, rows):
+    balls = [{"id": 1, "ball": i, "batsman": b, "batsman_runs": r} for i, (b, r, _) in enumerate(rows)]
+    data = [tuple({"inning": 1, "over": 0, **ball}.get(f.name) for f in DELIVERIES.fields) for ball in balls]
+    d = spark.createDataFrame(data, DELIVERIES)
+    pdf = pd.DataFrame([(b, r) for b, r, _ in rows], columns=["batsman", "batsman_runs"], dtype="object")
+    got = {r["batsman"]: r["runs"] for r in cricket.top_run_scorers(d, k=100).collect()}
+    want = {k: int(v) for k, v in pdf.assign(batsman_runs=pdf.batsman_runs.astype("float"))
+            .groupby("batsman")["batsman_runs"].sum().items()}
+    assert got == want
+
+    from tallyspark.operators import null_counts
+
+    values = spark.createDataFrame([(b, f) for b, _, f in rows], "b string, f double")
+    got_nulls = {r["column_name"]: r["n_nulls"] for r in null_counts(values).collect()}
+    frame = pd.DataFrame([(b, f) for b, _, f in rows], columns=["b", "f"]).astype({"f": "float"})
+    assert got_nulls == {k: int(v) for k, v in frame.isnull().sum().items()}
