@@ -125,3 +125,9 @@ def test_running_dose_totals_filter_countries_at_the_scan(spark, data_dir):
 def test_null_profile_is_one_pass(spark, data_dir):
     plan = plan_of(jobs.deliveries_null_counts(spark, data_dir))
     assert len(scans(plan)) == 1
+
+
+@pytest.mark.parametrize("name", [n for n in _public_jobs() if n not in WRITING])
+def test_no_job_pairs_rows_without_a_key(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, data_dir))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
