@@ -176,10 +176,13 @@ def _tree_pairs(full: bool):
     return pairs
 
 
-def _linked(members: DataFrame, sets: DataFrame, full: bool) -> DataFrame:
-    """Links among ``members`` (key, id, n_shingles, bits, component_id), checked by whole sets."""
+def _linked(members: DataFrame, docs: DataFrame, full: bool) -> DataFrame:
+    """Links among ``members`` (key, id, n_shingles, bits, component_id), checked by whole sets made from ``docs``."""
     grouped = members.repartition("key").sortWithinPartitions("key", "component_id", "n_shingles", "id")
-    pairs = grouped.mapInArrow(_tree_pairs(full), "a long, b long").where("a <> b").distinct()
+    pairs = written(grouped.mapInArrow(_tree_pairs(full), "a long, b long").where("a <> b").distinct(), "ngram_join")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = key_filter(ids.select(F.col("id").alias("key")))
+    sets = docs.mapInArrow(_sets_of(wanted), "id long, set array<long>").join(ids, "id", "left_semi")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
     )
@@ -220,12 +223,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = written(keyed, "ngram_join")
     shared = keyed.join(keyed.groupBy("key").count().where("count > 1").select("key"), "key")
     members = written(shared.join(sets_once.select("id", "n_shingles", "bits"), "id").withColumn("component_id", F.col("id")), "ngram_join")
-    wanted = key_filter(members.select(F.col("id").alias("key")).distinct())
-    sets = written(docs.mapInArrow(_sets_of(wanted), "id long, set array<long>").join(members.select("id").distinct(), "id", "left_semi"), "ngram_join")
-    links = _linked(members, sets, full=False)
+    links = _linked(members, docs, full=False)
     known = connected_components(links).withColumnRenamed("component_id", "known")
     members = members.join(known, "id", "left").withColumn("component_id", F.coalesce("known", "id")).drop("known")
-    links = links.union(_linked(members, sets, full=True))
+    links = links.union(_linked(members, docs, full=True))
     reached = firsts.join(connected_components(links), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return alone.union(full.select("doc_id", *digests).join(reached, digests).select("doc_id", "n_shingles", "component_id"))
