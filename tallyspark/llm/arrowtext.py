@@ -92,23 +92,25 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 @dataclass
 class Words:
-    """The words of some texts. ``first[r]`` to ``first[r + 1]`` are those of row ``r``."""
+    """The words of some texts. ``first[r]`` to ``first[r + 1]`` are those of row ``r``; ``sums`` hashes other spans."""
 
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Every word of the texts that ``text_bytes`` returned."""
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> Words:
+    """Every word of the texts that ``text_bytes`` returned; ``gaps`` tells for each byte whether it parts words."""
     ink = np.zeros(len(data) + 2, bool)
-    ink[1:-1] = ~_SPACE[data]
+    ink[1:-1] = ~gaps[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(ink[1:] & (~ink[:-1] | cut))
     ends = np.flatnonzero(ink[:-1] & (~ink[1:] | cut))
-    return Words(starts, ends, span_hashes(prefix_hashes(data, lower=True), starts, ends), np.searchsorted(starts, offsets))
+    sums = prefix_hashes(data, lower=True)
+    return Words(starts, ends, span_hashes(sums, starts, ends), np.searchsorted(starts, offsets), sums)
 
 
 def runs_of(word_hashes: np.ndarray, n: int) -> np.ndarray:
