@@ -131,8 +131,8 @@ def contaminations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no passage of ``benchmark``; rows without an id stay."""
-    found = written(contaminations(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct(), "decontamination")
-    return docs.join(found, docs["doc_id"].cast("long") == found["found_id"], "left_anti")
+    found = written(contaminations(docs, benchmark).select(F.col("doc_id").alias("__found_id")).distinct(), "decontamination")
+    return docs.join(found, F.col("doc_id").cast("long") == F.col("__found_id"), "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

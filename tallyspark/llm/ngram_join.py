@@ -232,6 +232,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return alone.union(full.select("doc_id", *digests).join(reached, digests).select("doc_id", "n_shingles", "component_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, but of each group of near copies only that with the smallest id."""
+    copies = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("__copy_id")).distinct()
+    return docs.join(written(copies, "ngram_join"), F.col("doc_id").cast("long") == F.col("__copy_id"), "left_anti")
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among all ``documents``."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
