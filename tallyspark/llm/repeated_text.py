@@ -258,6 +258,7 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
 
     All rows and other columns stay as they are. A null text stays null.
     """
+    names = docs.columns
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,7 +276,7 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
                     text = b"".join([*kept, raw[done:]]).decode()
                 texts.append(text)
             columns = {n: c for n, c in zip(batch.schema.names, batch.columns)} | {"text": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_arrays([columns[n] for n in docs.columns], names=docs.columns)
+            yield pa.RecordBatch.from_arrays([columns[n] for n in names], names=names)
 
     return _with_spans(docs, cut, docs.schema)
 
