@@ -27,7 +27,7 @@ from tallyspark.sources.tables import read_table
 #: Bytes above which a word is cut, the bytes that decide on a cut, and the mean distance between cuts as a power of 2.
 LONG, SEEN, CUT_BITS = 96, 16, 6
 #: Token ids that a task keeps for reuse; beyond, it starts anew.
-KEPT_IDS = 8 << 20
+KEPT_IDS = 2 << 20
 
 
 def load_tokenizer(path: str) -> Tokenizer:
