@@ -7,6 +7,7 @@ lower-cased. Two of a billion different words share a hash with probability unde
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -63,6 +64,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Spark keeps Python workers between tasks, and idle ones would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, for work that makes a Python object of each value."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+    give_back_memory()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each batch in parts of at most ``SLICE_BYTES`` of text, or one row, with the part's ``text_bytes``."""
     for batch in batches:
@@ -74,6 +91,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tupl
             part = batch.slice(at, end - at)
             yield part, *text_bytes(part[column])
             at = end
+    give_back_memory()
 
 
 def prefix_hashes(data: np.ndarray, lower: bool = False) -> np.ndarray:
@@ -151,3 +169,5 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch.slice(begins))
     if held:
         yield pa.Table.from_batches(held)
+        held = []
+    give_back_memory()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyspark.llm.arrowtext import list_array, prefix_hashes, ragged_ranges, span_hashes, text_slices, words
+from tallyspark.llm.arrowtext import few_rows, give_back_memory, list_array, prefix_hashes, ragged_ranges, span_hashes, text_slices, words
 from tallyspark.sources.tables import read_table
 
 #: Bytes above which a word is cut, the bytes that decide on a cut, and the mean distance between cuts as a power of 2.
@@ -62,7 +62,9 @@ class ChunkEncoder:
         self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # In groups, since the tokenizer's results hold far more than the ids.
+        groups = (texts[i : i + 4096] for i in range(0, len(texts), 4096))
+        return [e.ids for g in groups for e in self.tokenizer.encode_batch_fast(g, add_special_tokens=False)]
 
     def encode_long(self, word: bytes) -> list[int]:
         """The ids of one word, from those of its chunks."""
@@ -124,6 +126,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for part, data, offsets in text_slices(batches, "text"):
             ids, counts = encoder.encode(data, offsets)
             yield pa.RecordBatch.from_arrays([part["doc_id"], list_array(ids, counts, pa.int32())], names=["doc_id", "token_ids"])
+        del encoder
+        give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encoded, "doc_id long, token_ids array<int>")
 
@@ -139,11 +143,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                texts = tokenizer.decode_batch([x.tolist() for x in _id_lists(part)], skip_special_tokens=False)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
+        for part in few_rows(batches):
+            texts = tokenizer.decode_batch([x.tolist() for x in _id_lists(part)], skip_special_tokens=False)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decoded, "doc_id long, text string")
 
@@ -157,7 +159,7 @@ def token_digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = _id_lists(batch)
             texts = (tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in ids)
             columns = [

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.arrowtext import few_rows
 from tallyspark.llm.tables import written
 from tallyspark.sources.tables import read_table
 
@@ -156,7 +157,7 @@ def _signed(h: int) -> int:
 
 
 def _page_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         hosts, hashes = [], []
         for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             found = {_signed(h) for h in subtree_hashes(parse(page or "")).values()}
@@ -181,7 +182,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     templates = written(recurring.groupBy("host").agg(F.collect_list("subtree").alias("template")), "html_text")
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = []
             for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
                 found.append(main_text(parse(page or ""), frozenset(h % (1 << 64) for h in template or ())))

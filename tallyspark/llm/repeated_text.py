@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.llm.arrowtext import mix, prefix_hashes, span_hashes, text_slices, whole_groups
+from tallyspark.llm.arrowtext import few_rows, mix, prefix_hashes, span_hashes, text_slices, whole_groups
 from tallyspark.llm.keyfilter import key_filter, may_hold
 from tallyspark.llm.tables import written
 from tallyspark.sources.tables import read_table
@@ -139,7 +139,7 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes before and after each anchor that its strings reach, with the anchor itself as one letter."""
-    for batch in batches:
+    for batch in few_rows(batches):
         for row in range(len(batch)):
             text = batch["text"][row].as_py().encode()
             places = batch["anchors"][row].values
@@ -240,7 +240,7 @@ def removal_digests(docs: DataFrame) -> DataFrame:
     """
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for text, spans in zip(batch["text"].to_pylist(), batch[SPANS].to_pylist()):
                 raw, runs = (text or "").encode(), merged(spans or [])
@@ -261,7 +261,7 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
     names = docs.columns
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = []
             for text, spans in zip(batch["text"].to_pylist(), batch[SPANS].to_pylist()):
                 if spans:
