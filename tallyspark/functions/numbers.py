@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A decimal number after trimming spaces: optional sign, digits, optional
 # fraction; at least one digit overall. No exponent, no grouping commas.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

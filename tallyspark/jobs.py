@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.plans import cricket, epidemic
 from tallyspark.session import run_dir
-from tallyspark.sources.tables import read_table
+from tallyspark.sources.tables import read_table, table_path
 from tallyspark.streaming.innings import read_innings_totals, start_innings_totals
 from tallyspark.streaming.latest_reports import read_latest_reports, start_latest_reports
 
@@ -194,6 +194,19 @@ def daily_vaccinations_typed(spark: SparkSession, data_dir: str, out_dir: str |
     return _write_typed(typed, quarantine, out_dir or run_dir(spark, "daily_vaccinations_typed"))
 
 
+# Files of a table that a stream takes at once, which bounds a micro-batch of a large table.
+FILES_PER_BATCH = 200
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    """Where a stream finds table ``name``, whether that is a single file or a folder of part files.
+
+    A stream takes a plain path for a folder. A pattern that only the table's own name fits works for both.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def daily_cases_latest_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the case reports through the latest-report upsert and return the kept table.
 
@@ -203,10 +216,10 @@ def daily_cases_latest_stream(spark: SparkSession, data_dir: str, work_dir: str
     work_dir = work_dir or run_dir(spark, "daily_cases_latest_stream")
     query = start_latest_reports(
         spark,
-        data_dir,
+        _stream_source(data_dir, "daily_cases"),
         f"{work_dir}/kept",
         f"{work_dir}/checkpoint",
-        file_glob="daily_cases.parquet",
+        files_per_batch=FILES_PER_BATCH,
         available_now=True,
     )
     query.awaitTermination()
@@ -218,10 +231,10 @@ def innings_totals_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     work_dir = work_dir or run_dir(spark, "innings_totals_stream")
     query = start_innings_totals(
         spark,
-        data_dir,
+        _stream_source(data_dir, "deliveries"),
         f"{work_dir}/kept",
         f"{work_dir}/checkpoint",
-        file_glob="deliveries.parquet",
+        files_per_batch=FILES_PER_BATCH,
         available_now=True,
     )
     query.awaitTermination()

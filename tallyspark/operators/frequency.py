@@ -9,7 +9,7 @@ literal, instead of a single-partition window or a cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,12 +58,11 @@ def modes(df: DataFrame, value: Column | str, name: str | None = None) -> DataFr
 def keep_largest_per_group(df: DataFrame, group: list[str], measure: str) -> DataFrame:
     """Rows of an aggregate whose ``measure`` equals the largest within their group.
 
-    The per-group maxima are joined back on (group, measure). The maxima table
-    has one row per group, and adaptive execution broadcasts it when its
-    measured size is small and shuffles it otherwise.
+    Rows below the largest are dropped inside each task before the groups are
+    brought together.
     """
-    best = df.groupBy(*group).agg(F.max(measure).alias(measure))
-    return df.join(best, [*group, measure], "left_semi").select(*df.columns)
+    largest_first = Window.partitionBy(*group).orderBy(F.desc_nulls_last(measure))
+    return df.withColumn("_rank", F.rank().over(largest_first)).where("_rank = 1").drop("_rank")
 
 
 def share(df: DataFrame, value: Column | str, name: str | None = None) -> DataFrame:
@@ -82,20 +81,20 @@ def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def most_frequent_value(df: DataFrame, value: str):
-    """The single most frequent non-NULL value (ties: smallest), or None for an empty table.
+def most_frequent_value(df: DataFrame, value: str) -> Column:
+    """The single most frequent non-NULL value (ties: smallest) as a scalar subquery; NULL for an empty table.
 
-    Used to pick a default parameter; returns one scalar to the caller.
+    Used to pick a default parameter. Nothing runs until the query that uses it does.
     """
-    row = (
+    return (
         df.where(F.col(value).isNotNull())
         .groupBy(value)
         .agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(F.desc("_n"), F.asc(value))
         .limit(1)
-        .first()
+        .select(value)
+        .scalar()
     )
-    return None if row is None else row[0]
 
 
 def two_way_counts(df: DataFrame, row: str, column: str, values: list | None = None, count_name: str = "n") -> DataFrame:

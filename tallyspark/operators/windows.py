@@ -7,7 +7,7 @@ revision), not by the table, so it holds at any table size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -43,8 +43,3 @@ def previous_max(values: Column, partition: str, date_col: str) -> Column:
     """Largest non-NULL value of the series on strictly earlier dates."""
     w = Window.partitionBy(partition).orderBy(_day(date_col)).rangeBetween(Window.unboundedPreceding, -1)
     return F.max(values).over(w)
-
-
-def with_group_max(df: DataFrame, partition: str, values: str, name: str) -> DataFrame:
-    """Add the largest ``values`` of each ``partition`` to its rows."""
-    return df.withColumn(name, F.max(values).over(Window.partitionBy(partition)))

@@ -15,7 +15,7 @@ constant after it states the same result in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import ISO_DATE, parse_date, year_of
@@ -48,7 +48,7 @@ DELIVERY_COLUMNS = [
 ILLEGAL_BALL_EXTRAS = ("wides", "noballs")
 
 
-def busiest_batsman(deliveries: DataFrame) -> str | None:
+def busiest_batsman(deliveries: DataFrame) -> Column:
     """Batsman who faced the most balls (ties: smallest name); the default player parameter."""
     return most_frequent_value(deliveries, "batsman")
 
@@ -365,19 +365,17 @@ ORDER BY season, player
 def approx_batsmen_per_season(matches: DataFrame, deliveries: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct batsmen per season from mergeable HyperLogLog sketches.
 
-    Each match's balls become one sketch before the join, so only one small
-    sketch per match is shuffled; sketches of a season are then unioned.
-    Repeated match rows union the same sketch twice, which changes nothing.
+    Each match's batsmen are made distinct before the join, so its balls are
+    never shuffled by season, and each season has one sketch per task.
+    Repeated match rows add the same names twice, which changes nothing.
     ``lg_config_k=14`` gives a relative standard error under 1%.
     """
-    per_match = deliveries.where(F.col("batsman").isNotNull()).groupBy("id").agg(
-        F.hll_sketch_agg("batsman", lg_config_k).alias("sketch")
-    )
+    per_match = deliveries.where(F.col("batsman").isNotNull()).select("id", "batsman").distinct()
     return (
         _seasons(matches)
         .join(per_match, "id")
         .groupBy("season")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("n_batsmen"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("batsman", lg_config_k)).alias("n_batsmen"))
         .orderBy("season")
     )
 
@@ -504,7 +502,7 @@ def toss_decision_win_rate(matches: DataFrame) -> DataFrame:
         decided.groupBy("toss_decision")
         .agg(
             F.count(F.lit(1)).alias("n_matches"),
-            F.count_if(equals_or_false("toss_winner", "winner")).alias("n_toss_winner_won"),
+            F.count_if(equals_or_false(_side("toss_winner"), _side("winner"))).alias("n_toss_winner_won"),
         )
         .withColumn("win_pct", percent("n_toss_winner_won", "n_matches"))
         .orderBy("toss_decision")
@@ -514,8 +512,8 @@ def toss_decision_win_rate(matches: DataFrame) -> DataFrame:
 TOSS_DECISION_WIN_RATE_SQL = f"""
 SELECT toss_decision, n_matches, n_toss_winner_won, {q.percent('n_toss_winner_won', 'n_matches')} AS win_pct
 FROM (SELECT toss_decision, count(*) AS n_matches,
-             count(*) FILTER (WHERE toss_winner = winner) AS n_toss_winner_won
-      FROM matches WHERE toss_decision IS NOT NULL AND winner IS NOT NULL GROUP BY toss_decision)
+             count(*) FILTER (WHERE lower(trim(toss_winner)) = lower(trim(winner))) AS n_toss_winner_won
+      FROM (SELECT DISTINCT id, venue, toss_winner, winner FROM matches) WHERE toss_decision IS NOT NULL AND winner IS NOT NULL GROUP BY toss_decision)
 ORDER BY toss_decision
 """
 
@@ -796,14 +794,22 @@ ORDER BY strike_rate DESC NULLS LAST, batsman
 """
 
 
+def _side(name: Column | str) -> Column:
+    """A side's name without differences in letter case and surrounding spaces."""
+    return F.lower(F.trim(name))
+
+
 def venue_toss_advantage(matches: DataFrame) -> DataFrame:
-    """Per venue: decided matches, how many the toss winner won, and that share in percent."""
-    decided = matches.where(F.col("venue").isNotNull() & F.col("winner").isNotNull())
+    """Per venue: decided matches, how many the toss winner won, and that share in percent.
+
+    Each match counts once. Names are compared without letter case and surrounding spaces.
+    """
+    decided = matches.where(F.col("venue").isNotNull() & F.col("winner").isNotNull()).dropDuplicates(["id"])
     return (
         decided.groupBy("venue")
         .agg(
             F.count(F.lit(1)).alias("n_matches"),
-            F.count_if(equals_or_false("toss_winner", "winner")).alias("n_toss_winner_won"),
+            F.count_if(equals_or_false(_side("toss_winner"), _side("winner"))).alias("n_toss_winner_won"),
         )
         .withColumn("win_pct", percent("n_toss_winner_won", "n_matches"))
         .orderBy("venue")
@@ -812,8 +818,8 @@ def venue_toss_advantage(matches: DataFrame) -> DataFrame:
 
 VENUE_TOSS_ADVANTAGE_SQL = f"""
 SELECT venue, n_matches, n_toss_winner_won, {q.percent('n_toss_winner_won', 'n_matches')} AS win_pct
-FROM (SELECT venue, count(*) AS n_matches, count(*) FILTER (WHERE toss_winner = winner) AS n_toss_winner_won
-      FROM matches WHERE venue IS NOT NULL AND winner IS NOT NULL GROUP BY venue)
+FROM (SELECT venue, count(*) AS n_matches, count(*) FILTER (WHERE lower(trim(toss_winner)) = lower(trim(winner))) AS n_toss_winner_won
+      FROM (SELECT DISTINCT id, venue, toss_winner, winner FROM matches) WHERE venue IS NOT NULL AND winner IS NOT NULL GROUP BY venue)
 ORDER BY venue
 """
 
@@ -821,37 +827,39 @@ ORDER BY venue
 def season_points_table(matches: DataFrame) -> DataFrame:
     """Per season and side (either team column): matches played, won, lost and without result.
 
-    A side wins when ``winner`` equals its name exactly; a match with no
-    winner counts as no result for both sides. Ordered by season, then wins
-    descending, then side.
+    Each match counts once. Names are compared without letter case and
+    surrounding spaces, and a side is shown under the first of its spellings.
+    A match with no winner counts as no result for both sides. Ordered by
+    season, then wins descending, then side.
     """
-    sides = with_season(matches).where(F.col("season").isNotNull()).select(
-        "season", "winner", F.explode(F.array("team1", "team2")).alias("team")
-    )
-    won = equals_or_false("team", "winner")
+    once = with_season(matches).where(F.col("season").isNotNull()).dropDuplicates(["id"])
+    sides = once.select("season", "winner", F.explode(F.array("team1", "team2")).alias("team"))
+    won = equals_or_false(_side("team"), _side("winner"))
     no_result = F.col("winner").isNull()
     return (
         sides.where(F.col("team").isNotNull())
-        .groupBy("season", "team")
+        .groupBy("season", _side("team").alias("_side"))
         .agg(
+            F.min("team").alias("team"),
             F.count(F.lit(1)).alias("played"),
             F.count_if(won).alias("won"),
             F.count_if(~won & ~no_result).alias("lost"),
             F.count_if(no_result).alias("no_result"),
         )
+        .drop("_side")
         .orderBy("season", F.desc("won"), "team")
     )
 
 
 SEASON_POINTS_TABLE_SQL = f"""
-SELECT season, team, count(*) AS played,
-       count(*) FILTER (WHERE team = winner) AS won,
-       count(*) FILTER (WHERE winner IS NOT NULL AND team <> winner) AS lost,
+SELECT season, min(team) AS team, count(*) AS played,
+       count(*) FILTER (WHERE lower(trim(team)) = lower(trim(winner))) AS won,
+       count(*) FILTER (WHERE winner IS NOT NULL AND lower(trim(team)) <> lower(trim(winner))) AS lost,
        count(*) FILTER (WHERE winner IS NULL) AS no_result
-FROM (SELECT season, winner, team1 AS team FROM {q.seasons()}
-      UNION ALL SELECT season, winner, team2 FROM {q.seasons()})
+FROM (SELECT season, winner, unnest([team1, team2]) AS team
+      FROM (SELECT DISTINCT id, season, winner, team1, team2 FROM {q.seasons()}))
 WHERE season IS NOT NULL AND team IS NOT NULL
-GROUP BY season, team ORDER BY season, won DESC, team
+GROUP BY season, lower(trim(team)) ORDER BY season, won DESC, team
 """
 
 

@@ -15,7 +15,7 @@ registered under their own names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import percent, text_to_bigint, text_to_double
@@ -40,7 +40,7 @@ VACCINATION_TEXT_COUNTS = ["new_tests", "total_vaccinations", "people_vaccinated
 CONTINENT_PEAK_VIEW = "totalcountworld"
 
 
-def most_reported_location(cases: DataFrame) -> str | None:
+def most_reported_location(cases: DataFrame) -> Column:
     """Location with the most reports (ties: smallest name); the default location parameter."""
     return most_frequent_value(cases, "location")
 
@@ -295,19 +295,18 @@ def cumulative_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFr
     not count and repeated reports on either side multiply. Reports sharing a
     date share a total.
 
-    Computed as a two-pass prefix sum, so no task ever holds a location's
-    joined pairs: the pairs are summed per location-day (they arrive
-    partitioned by location and date from the join, so this needs no
-    shuffle), the running window runs over those day totals, at most one row
-    per calendar day, and the totals join back to the pairs on (location,
-    date). Both uses of the pairs share the same scans and shuffles, and both
-    joins are inner joins, whose skewed partitions adaptive execution can split.
+    The pairs are built only for the output. Their doses on a day are the
+    number of that day's case rows times the sum of its doses, so the running
+    window needs just these two figures, at most one row per location and
+    calendar day. Its totals join to the case rows, and these to the doses.
+    Both are inner joins, whose skewed partitions adaptive execution can split.
     """
     case_rows = cases.where(_country()).select("continent", "location", "date", "population")
     dose_rows = vaccinations.select("location", "date", "new_vaccinations")
-    pairs = case_rows.join(dose_rows, ["location", "date"], "inner")
-    day_totals = pairs.groupBy("location", "date").agg(
-        F.sum(text_to_bigint("new_vaccinations")).alias("_day_doses")
+    case_days = case_rows.groupBy("location", "date").agg(F.count(F.lit(1)).alias("_reports"))
+    dose_days = dose_rows.groupBy("location", "date").agg(F.sum(text_to_bigint("new_vaccinations")).alias("_doses"))
+    day_totals = case_days.join(dose_days, ["location", "date"], "inner").select(
+        "location", "date", (F.col("_reports") * F.col("_doses")).alias("_day_doses")
     )
     running = day_totals.select(
         "location",
@@ -315,7 +314,8 @@ def cumulative_vaccinations(cases: DataFrame, vaccinations: DataFrame) -> DataFr
         running_total(F.col("_day_doses"), "location", "date").alias("cumulative_vaccinations"),
     )
     return (
-        pairs.join(running, ["location", "date"], "inner")
+        case_rows.join(running, ["location", "date"], "inner")
+        .join(dose_rows, ["location", "date"], "inner")
         .select("continent", "location", "date", "population", "new_vaccinations", "cumulative_vaccinations")
         .orderBy("location", "date")
     )
@@ -447,8 +447,9 @@ def peak_new_cases_day(cases: DataFrame) -> DataFrame:
     """Per country, the largest daily new cases and the earliest day it occurred.
 
     One aggregation: the largest (new_cases, -day) pair is the peak value on
-    its earliest day. It runs inside the shuffle by location that picks the
-    latest reports, so the table is read and shuffled once.
+    its earliest day. The table is read once and shuffled by location and date
+    to pick the latest reports; only one row per task and location is shuffled
+    again for the peaks.
     """
     latest = latest_reports(cases).where(_country() & F.col("new_cases").isNotNull())
     best = F.max(F.struct(F.col("new_cases").alias("value"), (-F.unix_date("date")).alias("minus_day")))

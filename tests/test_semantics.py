@@ -32,6 +32,7 @@ from tallyspark.operators import (
     share,
     top_k,
 )
+from tallyspark import jobs
 from tallyspark.plans import cricket, epidemic
 from tallyspark.sources.tables import DAILY_CASES, DAILY_VACCINATIONS, DELIVERIES, MATCHES
 from tallyspark.sources.views import read_view, store_catalog_view, store_view
@@ -482,9 +483,10 @@ def test_points_table_counts_both_team_columns(spark):
         {"id": 2, "date": "2010-04-02", "team1": "B", "team2": "C", "winner": None},
         {"id": 3, "date": "2010-04-03", "team1": "C", "team2": "A", "winner": "a"},
         {"id": 4, "date": "TBC", "team1": "A", "team2": "B", "winner": "A"},
+        {"id": 1, "date": "2010-04-01", "team1": "A", "team2": "B", "winner": "A"},
     ])
     got = _values(cricket.season_points_table(m), "team", "played", "won", "lost", "no_result")
-    assert got == [("A", 2, 1, 1, 0), ("B", 2, 0, 1, 1), ("C", 2, 0, 1, 1)]
+    assert got == [("A", 2, 2, 0, 0), ("B", 2, 0, 1, 1), ("C", 2, 0, 1, 1)]
 
 
 def test_venue_toss_advantage_counts_decided_matches(spark):
@@ -492,7 +494,8 @@ def test_venue_toss_advantage_counts_decided_matches(spark):
         {"id": 1, "venue": "G", "toss_winner": "A", "winner": "A"},
         {"id": 2, "venue": "G", "toss_winner": "A", "winner": "B"},
         {"id": 3, "venue": "G", "toss_winner": "A", "winner": None},
-        {"id": 4, "venue": "H", "toss_winner": "B", "winner": "B"},
+        {"id": 4, "venue": "H", "toss_winner": "B", "winner": "b "},
+        {"id": 1, "venue": "G", "toss_winner": "A", "winner": "A"},
     ])
     got = _values(cricket.venue_toss_advantage(m), "venue", "n_matches", "n_toss_winner_won", "win_pct")
     assert got == [("G", 2, 1, 50.0), ("H", 1, 1, 100.0)]
@@ -563,3 +566,24 @@ def test_heavily_copied_keys_still_count_once(spark):
     assert _values(cricket.innings_totals(d), "runs", "wickets", "balls") == [(5, 1, 2)]
     assert _values(cricket.bowler_wickets(d), "bowler", "wickets", "n_balls") == [("X", 1, 2)]
     assert _values(cricket.batsman_strike_rate(d), "batsman", "runs", "balls_faced") == [("A", 5, 2)]
+
+
+def test_typed_jobs_write_what_they_reject(spark, scratch):
+    # Made-up reports; one has a count that is no number, one has a number with a line break behind it.
+    base = {"iso_code": "X", "continent": "C", "location": "L", "reported_at": dt.datetime(2021, 1, 2)}
+    texts = ["12", "n/a", "12\n", None]
+    rows = [base | {"date": dt.date(2021, 1, 1 + i), "total_deaths": t} for i, t in enumerate(texts)]
+    spark.createDataFrame([tuple(r.get(f) for f in DAILY_CASES.fieldNames()) for r in rows], DAILY_CASES).write.parquet(f"{scratch}/in/daily_cases.parquet")
+    kept = jobs.daily_cases_typed(spark, f"{scratch}/in", f"{scratch}/out")
+    rejected = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert sorted(r["date"].day for r in kept.collect()) == [1, 4]
+    assert sorted(r["date"].day for r in rejected.collect()) == [2, 3]
+
+
+def test_running_doses_multiply_repeated_reports(spark):
+    # Made-up reports: two case rows and two dose rows on the first day, a missing dose on the second.
+    day = lambda n: dt.date(2021, 1, n)
+    cases = spark.createDataFrame([("C", "L", day(n), 100.0) for n in (1, 1, 2, 3)], "continent string, location string, date date, population double")
+    doses = spark.createDataFrame([("L", day(1), "5"), ("L", day(1), "7"), ("L", day(2), None), ("L", day(3), "1"), ("L", day(4), "9")], "location string, date date, new_vaccinations string")
+    got = sorted((r["date"].day, r["cumulative_vaccinations"]) for r in epidemic.cumulative_vaccinations(cases, doses).collect())
+    assert got == [(1, 24)] * 4 + [(2, 24), (3, 25)]

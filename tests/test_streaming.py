@@ -11,6 +11,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from tallyspark import jobs
 from tallyspark.plans import cricket, epidemic
 from tallyspark.sources.tables import read_table
 from tallyspark.streaming import (
@@ -128,3 +129,13 @@ def test_reading_from_a_snapshot_prunes_covered_batches(spark, scratch):
         read_kept(spark, kept, ["k"], ["k", "v"], snap).explain(mode="formatted")
     filters = [ln for ln in out.getvalue().splitlines() if ln.startswith("PartitionFilters:")]
     assert any(re.search(r"batch_id#\d+ > Subquery", ln) for ln in filters)
+
+
+@pytest.mark.parametrize("table, job", [("daily_cases", jobs.daily_cases_latest_stream), ("deliveries", jobs.innings_totals_stream)])
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, data_root, scratch, table, job):
+    folder = f"{scratch}/tables/{table}.parquet"
+    os.makedirs(folder)
+    _split_in_file_order(f"{data_root}/odd/{table}.parquet", folder, 3)
+    batch = {"daily_cases": jobs.daily_cases_latest, "deliveries": jobs.innings_totals}[table]
+    want = batch(spark, f"{scratch}/tables")
+    assert _rows(job(spark, f"{scratch}/tables").select(*want.columns)) == _rows(want)
