@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +121,14 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     An empty table gives an empty result.
     """
 
+    return _texts(docs).mapInArrow(_encoded(tokenizer_path), "doc_id long, token_ids array<int>")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _encoded(tokenizer_path: str) -> Callable:
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(load_tokenizer(tokenizer_path))
         for part, data, offsets in text_slices(batches, "text"):
@@ -129,7 +137,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         del encoder
         give_back_memory()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encoded, "doc_id long, token_ids array<int>")
+    return encoded
 
 
 def _id_lists(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -150,16 +158,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(decoded, "doc_id long, text string")
 
 
-def token_digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Digests by which two encodings of a corpus can be compared without keeping them.
+def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Encode ``docs`` and decode the ids, and keep digests by which two encodings of a corpus can be compared.
 
     For each row: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian unsigned 32-bit integers)
-    and ``decoded_sha256`` (of the decoded text in UTF-8).
+    and ``decoded_sha256`` (of the decoded text in UTF-8). Odd rows count as for ``encode``.
     """
+    encoded = _encoded(tokenizer_path)
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        for batch in few_rows(batches):
+        for batch in few_rows(encoded(batches)):
             ids = _id_lists(batch)
             texts = (tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in ids)
             columns = [
@@ -170,7 +179,7 @@ def token_digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.select("doc_id", "token_ids").mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _texts(docs).mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def word_tokenizer_path() -> str:
@@ -180,5 +189,4 @@ def word_tokenizer_path() -> str:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all ``documents``."""
-    path = word_tokenizer_path()
-    return token_digests(encode(read_table(spark, data_dir, "documents"), path), path)
+    return token_digests(read_table(spark, data_dir, "documents"), word_tokenizer_path())

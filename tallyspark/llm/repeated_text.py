@@ -189,7 +189,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = written(grouped.mapInArrow(_repeated, "core long, key long, place long, sure boolean, compared boolean"), "repeated_text")
     unclear = found.where("compared").groupBy("key").agg(F.collect_list(F.struct("core", "place")).alias("anchors"))
     wanted = key_filter(found.where("compared").select("key").distinct())
-    once = _keyed(texts, wanted, True).groupBy(F.col(KEY).alias("key")).agg(F.first("text").alias("text"))
+    once = texts.mapInArrow(_keyed(wanted, True), _with_key(texts)).groupBy(F.col(KEY).alias("key")).agg(F.first("text").alias("text"))
     around = unclear.join(once, "key").mapInArrow(_surroundings, "core long, key long, place long, bytes binary")
     compared = around.repartition("core").sortWithinPartitions("core", "key", "place").mapInArrow(_repeated_starts, "key long, begin long, end long")
     at, far, near = F.shiftright("place", 16), F.shiftright("place", 8).bitwiseAND(255), F.col("place").bitwiseAND(255)
@@ -197,8 +197,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return sure.union(compared).groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
 
-def _keyed(docs: DataFrame, wanted, among: bool) -> DataFrame:
-    """``docs`` with the key of each text as column ``KEY``: those that the broadcast filter ``wanted`` lets pass, or the others."""
+def _keyed(wanted, among: bool) -> Callable:
+    """Adds the key of each text as column ``KEY`` to those rows that the broadcast filter ``wanted`` lets pass, or to the others."""
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_slices(batches, "text"):
@@ -206,7 +206,11 @@ def _keyed(docs: DataFrame, wanted, among: bool) -> DataFrame:
             keep = may_hold(wanted.value, keys) == among
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys)], names=[*part.schema.names, KEY]).filter(pa.array(keep))
 
-    return docs.mapInArrow(keyed, T.StructType([*docs.schema.fields, T.StructField(KEY, T.LongType())]))
+    return keyed
+
+
+def _with_key(docs: DataFrame) -> T.StructType:
+    return T.StructType([*docs.schema.fields, T.StructField(KEY, T.LongType())])
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -226,9 +230,14 @@ def _with_spans(docs: DataFrame, act: Callable, schema: str) -> DataFrame:
     wanted = key_filter(spans.select("key"))
     spans = spans.select(F.col("key").alias(KEY), F.col("spans").alias(SPANS))
     # Only texts that may hold repeated strings are shuffled.
-    touched = _keyed(docs, wanted, True).join(spans, KEY, "left").drop(KEY)
-    others = _keyed(docs, wanted, False).drop(KEY).withColumn(SPANS, F.lit(None).cast(spans.schema[SPANS].dataType))
-    return others.mapInArrow(act, schema).union(touched.mapInArrow(act, schema))
+    touched = docs.mapInArrow(_keyed(wanted, True), _with_key(docs)).join(spans, KEY, "left").drop(KEY)
+    untouched = _keyed(wanted, False)
+
+    def act_on_others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In one step, since each further one takes a Python process of its own.
+        return act(b.append_column(SPANS, pa.nulls(len(b))) for b in untouched(batches))
+
+    return docs.mapInArrow(act_on_others, schema).union(touched.mapInArrow(act, schema))
 
 
 def removal_digests(docs: DataFrame) -> DataFrame:
