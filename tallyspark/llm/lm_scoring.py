@@ -1,114 +1,185 @@
 """How much closer each document is to chosen text than to the whole corpus, as a cross-entropy difference.
 
-Two n-gram models over characters are counted, one on the target texts and one on all texts. Both share one
-vocabulary: the ``SYMBOLS`` most frequent bytes of the corpus, A-Z counted as a-z, and one symbol for all others. A
-document's score is its mean loss per symbol under the target model less that under the background model, so
-low scores mark text like the target's.
+Two models of word pairs are counted, one on the target texts and one on all texts. Both share one vocabulary, the
+most frequent words of the corpus, and one symbol for all other words. A document's score is its mean loss per
+word under the target model less that under the background model, so low scores mark text like the target's.
 
-Counts cover all texts, and each task sends only sums. ``ORDER`` symbols in a row take 20 bits, so a model has at
-most about a million counts however large the corpus is, and can be broadcast.
+The table of pairs grows with the corpus and stays in Spark. Its most frequent pairs, of a bounded number, go to
+every task, so that most words are scored where the text is read and no frequent pair is ever shuffled. Losses
+of all other pairs come from a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrowtext import text_slices
+from tallyspark.llm.arrowtext import prefix_hashes, span_hashes, text_slices, words
 from tallyspark.llm.keyfilter import key_filter, may_hold
+from tallyspark.llm.tables import written
 from tallyspark.sources.tables import read_table
 
-BITS, ORDER = 5, 4
-#: Besides these there are a symbol for other bytes and one for what lies before a text.
-SYMBOLS = (1 << BITS) - 2
-#: Weight of the model with one symbol less, in observations.
+#: A word's number has so many bits. 0 stands for the beginning of a text and 1 for words outside the vocabulary.
+BITS = 16
+OTHER, FIRST = 1, 2
+#: Pairs of words that every task knows, at most, and pairs that a task counts before it sends them on.
+KNOWN_PAIRS, HELD_PAIRS = 1 << 20, 1 << 21
+#: Weight of the model of single words in that of pairs, in observations.
 PRIOR = 4.0
 
-_LOWER = np.arange(256)
-_LOWER[65:91] += 32
+#: ASCII characters other than letters and digits part words here.
+_GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _byte_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(256, np.int64)
-    for _, data, _ in text_slices(batches, "text"):
-        total += np.bincount(_LOWER[data], minlength=256)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["byte", "n"])
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, counts, len(found)).astype(np.int64)
+
+
+def _counted(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Keys with their counts, summed over a task as far as its memory allows."""
+    held, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for some in keys:
+        new, n = np.unique(some, return_counts=True)
+        held, counts = _summed(np.r_[held, new], np.r_[counts, n])
+        if len(held) > HELD_PAIRS:
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], names=["key", "n"])
+            held, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], names=["key", "n"])
+
+
+def _frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``most``; rows with nearly the same ``n`` are all in or all out."""
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toArrow()  # at most 1024 rows
+    fitting = int((np.cumsum(levels["count"].to_numpy()) <= most).sum())
+    return counts.where(level >= levels["level"][fitting - 1].as_py()) if fitting else counts.limit(0)
 
 
 def vocabulary(texts: DataFrame) -> np.ndarray:
-    """The symbol of each byte: 2 and up for the most frequent ones in ``texts``, 1 for all others."""
-    counts = texts.mapInArrow(_byte_counts, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n"))
-    frequent = counts.where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS).toArrow()["byte"].to_numpy()
-    symbols = np.ones(256, np.int64)
-    symbols[frequent] = np.arange(2, 2 + len(frequent))
-    return symbols[_LOWER]
-
-
-def _grams(symbols: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte, its symbol and the ``ORDER - 1`` before it in its text as one number."""
-    own = symbols[data]
-    grams, starts = own.copy(), offsets[:-1]
-    for back in range(1, ORDER):
-        before = np.zeros_like(own)
-        before[back:] = own[: max(0, len(own) - back)]
-        for i in range(back):
-            at = starts + i
-            before[at[at < offsets[1:]]] = 0
-        grams |= before << (BITS * back)
-    return grams
-
-
-def count_grams(texts: DataFrame, symbols: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in ``texts``."""
+    """Sorted hashes of the most frequent words of ``texts``. A word's place here, plus ``FIRST``, is its number."""
+
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _counted(words(data, offsets, _GAPS).hashes.view(np.int64) for _, data, offsets in text_slices(batches, "text"))
+
+    counts = written(texts.mapInArrow(hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    return np.sort(_frequent(counts, (1 << BITS) - FIRST).toArrow()["key"].to_numpy().view(np.uint64))
+
+
+def _pairs(vocab: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the one before it in its text as one number, and where each text's words begin."""
+    found = words(data, offsets, _GAPS)
+    own = np.full(len(found.hashes), OTHER)
+    if len(vocab):
+        at = np.minimum(np.searchsorted(vocab, found.hashes), len(vocab) - 1)
+        own = np.where(vocab[at] == found.hashes, at + FIRST, OTHER)
+    before = np.r_[0, own[:-1]][: len(own)]
+    begins = found.first[:-1]
+    before[begins[begins < found.first[1:]]] = 0
+    return before << BITS | own, found.first
+
+
+def count_pairs(texts: DataFrame, vocab: np.ndarray) -> DataFrame:
+    """``key`` and ``n`` of each pair of words in ``texts``, as partial sums."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * ORDER), np.int64)
-        for _, data, offsets in text_slices(batches, "text"):
-            total += np.bincount(_grams(symbols, data, offsets), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
+        yield from _counted(_pairs(vocab, data, offsets)[0] for _, data, offsets in text_slices(batches, "text"))
+
+    return texts.mapInArrow(counted, "key long, n long")
+
 
-    found = texts.mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << (BITS * ORDER))
-    counts[found["gram"].to_numpy()] = found["n"].to_numpy()
-    return counts
+@dataclass(frozen=True)
+class WordModel:
+    """How often each word number occurs at all, and before another word."""
 
+    own: np.ndarray
+    before: np.ndarray
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """The loss of each n-gram's last symbol given those before it, each order smoothed by the one below."""
-    width = 1 << BITS
-    chance = np.full(width, 1 / width)
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, width**order).sum(0).reshape(-1, width)
-        lower = np.tile(chance.reshape(-1, width), (len(seen) // max(1, len(chance) // width), 1))
-        chance = ((seen + PRIOR * lower) / (seen.sum(1, keepdims=True) + PRIOR)).ravel()
-    return -np.log(chance).astype(np.float32)
+    def losses(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The loss of each pair's second word after its first, where the pair occurred ``counts`` times."""
+        single = (self.own + PRIOR / len(self.own)) / (self.own.sum() + PRIOR)
+        first, second = pairs >> BITS, pairs & ((1 << BITS) - 1)
+        return -np.log((counts + PRIOR * single[second]) / (self.before[first] + PRIOR))
+
+
+def _word_models(pairs: DataFrame, size: int) -> list[WordModel]:
+    """The target's and the background's model of single words, from the counts of pairs."""
+    sums = [F.sum(c).alias(c) for c in ("target", "background")]
+    sides = []
+    for word in (F.col("key").bitwiseAND((1 << BITS) - 1), F.shiftright("key", BITS)):
+        found = pairs.groupBy(word.alias("word")).agg(*sums).toArrow()  # at most one row for each word number
+        sides.append(np.zeros((2, size)))
+        sides[-1][:, found["word"].to_numpy()] = [found[c].to_numpy() for c in ("target", "background")]
+    return [WordModel(own, before) for own, before in zip(*sides)]
 
 
 def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_symbols``, ``target_loss``, ``background_loss`` and ``difference`` for each row of ``docs``.
+    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``difference`` for each row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``target`` needs ``text``; other columns are ignored. Texts count whole. A
-    null or empty text has no symbols, and its losses are 0. Without target texts, the target model takes all symbols
+    null or empty text has no words, and its losses are 0. Without target texts, the target model takes all words
     for equally likely. Rows keep their id, null or repeated. An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    symbols = vocabulary(docs.select("text"))
-    tables = docs.sparkSession.sparkContext.broadcast([losses(count_grams(t.select("text"), symbols)) for t in (target, docs)])
+    vocab = vocabulary(docs.select("text"))
+    zero = F.lit(0).cast("long")
+    parts = count_pairs(target.select("text"), vocab).select("key", F.col("n").alias("target"), zero.alias("background")).union(
+        count_pairs(docs.select("text"), vocab).select("key", zero, "n")
+    )
+    pairs = written(parts.groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "pairs")
+    models = _word_models(pairs, len(vocab) + FIRST)
+
+    def with_losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            found = [pa.array(m.losses(keys, batch[c].to_numpy())) for m, c in zip(models, ("target", "background"))]
+            yield pa.RecordBatch.from_arrays([batch["key"], *found], names=["key", "target_loss", "background_loss"])
+
+    lossy = "key long, target_loss double, background_loss double"
+    frequent = _frequent(pairs.withColumn("n", F.col("background")).where("n > 0"), KNOWN_PAIRS)
+    table = frequent.select("key", "target", "background").mapInArrow(with_losses, lossy).toArrow().sort_by("key")
+    known = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in table.columns])
+
+    def looked_up(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pairs of the texts, where each text's begin, their places among the known pairs or -1, and a hash of each text."""
+        keys, first = _pairs(vocab, data, offsets)
+        at = np.minimum(np.searchsorted(known.value[0], keys), len(known.value[0]) - 1)
+        if len(known.value[0]):
+            at[known.value[0][at] != keys] = -1
+        return keys, first, at, span_hashes(prefix_hashes(data), offsets[:-1], offsets[1:]).view(np.int64)
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_slices(batches, "text"):
-            grams, sizes = _grams(symbols, data, offsets), np.diff(offsets)
-            sums = [np.r_[0, np.cumsum(t[grams], dtype=np.float64)] for t in tables.value]
-            target_loss, background_loss = ((s[offsets[1:]] - s[offsets[:-1]]) / np.maximum(1, sizes) for s in sums)
-            columns = [part["doc_id"], *map(pa.array, (sizes, target_loss, background_loss, target_loss - background_loss))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_symbols", "target_loss", "background_loss", "difference"])
+            _, first, at, texts = looked_up(data, offsets)
+            sums = [np.r_[0, np.cumsum(np.r_[losses, 0.0][at])] for losses in known.value[1:]]
+            columns = [pa.array(x) for x in (texts, np.diff(first), np.ones(len(part), np.int64), *(s[first[1:]] - s[first[:-1]] for s in sums))]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names=["doc_id", "text", "n_words", "copies", "target_loss", "background_loss"])
 
-    return docs.mapInArrow(scored, "doc_id long, n_symbols long, target_loss double, background_loss double, difference double")
+    def others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in text_slices(batches, "text"):
+            keys, first, at, texts = looked_up(data, offsets)
+            rows = np.repeat(np.arange(len(part)), np.diff(first))[at < 0]
+            columns = [part["doc_id"].take(pa.array(rows)), pa.array(texts[rows]), pa.array(keys[at < 0])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "key"])
+
+    scores = docs.mapInArrow(scored, "doc_id long, text long, n_words long, copies long, target_loss double, background_loss double")
+    rare = docs.mapInArrow(others, "doc_id long, text long, key long").join(pairs.mapInArrow(with_losses, lossy), "key")
+    # Rows with the same id and text have the same losses, so they are summed as one and then told apart again.
+    whole = (
+        scores.union(rare.select("doc_id", "text", zero, zero, "target_loss", "background_loss"))
+        .groupBy("doc_id", "text")
+        .agg(F.max("n_words").alias("n_words"), F.sum("copies").alias("copies"), *(F.sum(c).alias(c) for c in ("target_loss", "background_loss")))
+    )
+    each = F.col("copies") * F.greatest("n_words", F.lit(1))
+    return whole.select(
+        "doc_id", "n_words", (F.col("target_loss") / each).alias("target_loss"), (F.col("background_loss") / each).alias("background_loss"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"),
+    ).select("doc_id", "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))
 
 
 def document_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:

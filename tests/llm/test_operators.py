@@ -190,10 +190,34 @@ def test_marginals_equal_those_over_all_labellings():
     assert np.allclose(good[:3], weights[:3, 1] / weights[:3].sum(1)) and np.isclose(good[3], 1 / (1 + np.exp(-0.5)))
 
 
-def test_loss_difference_marks_text_like_the_target(spark):
-    target = documents(spark, ["abab " * 30])
-    got = lm_scoring.loss_differences(documents(spark, ["abab " * 9, prose(3, 60), None]), target).orderBy("doc_id").collect()
-    assert got[0]["difference"] < 0 < got[1]["difference"] and got[2]["n_symbols"] == 0
+def word_pairs(text):
+    words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return list(zip([None, *words], words))
+
+
+@pytest.mark.parametrize("known", [lm_scoring.KNOWN_PAIRS, 20, 0])
+def test_loss_differences_equal_those_of_plain_counts(spark, monkeypatch, known):
+    monkeypatch.setattr(lm_scoring, "KNOWN_PAIRS", known)
+    said, wanted = [*ODD, "abab, Abab " * 9, prose(3, 60), prose(3, 60)], ["abab " * 30, None, prose(4, 50)]
+    counts = [[p for t in texts for p in word_pairs(t)] for texts in (wanted, [*said, *said[6:8]])]
+    size = len({w for _, w in counts[1]}) + lm_scoring.FIRST
+    vocabulary = {w for _, w in counts[1]} | {None}
+    counts = [[tuple(w if w in vocabulary else "?" for w in p) for p in some] for some in counts]
+
+    def loss(some, pair):
+        single = (sum(w == pair[1] for _, w in some) + lm_scoring.PRIOR / size) / (len(some) + lm_scoring.PRIOR)
+        return -np.log((some.count(pair) + lm_scoring.PRIOR * single) / (sum(v == pair[0] for v, _ in some) + lm_scoring.PRIOR))
+
+    each = {p: [loss(some, p) for some in counts] for p in set(counts[1])}
+    want = [np.mean([each[p] for p in word_pairs(t)], 0) if word_pairs(t) else np.zeros(2) for t in said]
+    docs = documents(spark, said)
+    docs = docs.union(docs.where("doc_id = 6")).union(docs.where("doc_id = 7").selectExpr("null", "text", "lang", "source", "n_chars"))
+    got = lm_scoring.loss_differences(docs, documents(spark, wanted)).orderBy("doc_id").collect()
+    assert [r["doc_id"] for r in got] == [None, 0, 1, 2, 3, 4, 5, 6, 6, 7, 8]
+    for row in got:
+        target, background = want[7 if row["doc_id"] is None else row["doc_id"]]
+        assert np.allclose([row["target_loss"], row["background_loss"], row["difference"]], [target, background, target - background])
+    assert got[7]["difference"] < 0 < got[9]["difference"]
 
 
 def test_main_text_of_a_page_and_of_a_site_with_a_template(spark):
@@ -230,7 +254,7 @@ def test_operators_take_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
     path = bpe.word_tokenizer_path()
-    for result in (ngram_join.near_duplicates(none), repeated_text.removal_digests(none), decontamination.contaminations(none, items), bpe.encode(none, path)):
+    for result in (ngram_join.near_duplicates(none), repeated_text.removal_digests(none), decontamination.contaminations(none, items), bpe.encode(none, path), lm_scoring.loss_differences(none, none)):
         assert result.count() == 0
     assert vector_duplicates.vector_components(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
