@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrowtext import prefix_hashes, span_hashes, text_slices, words
+from tallyspark.llm.arrowtext import mix, prefix_hashes, span_hashes, text_slices, words
 from tallyspark.llm.keyfilter import key_filter, may_hold
 from tallyspark.llm.tables import written
 from tallyspark.sources.tables import read_table
@@ -27,8 +27,8 @@ from tallyspark.sources.tables import read_table
 #: A word's number has so many bits. 0 stands for the beginning of a text and 1 for words outside the vocabulary.
 BITS = 16
 OTHER, FIRST = 1, 2
-#: Pairs of words that every task knows, at most, and pairs that a task counts before it sends them on.
-KNOWN_PAIRS, HELD_PAIRS = 1 << 20, 1 << 21
+#: Pairs of words that every task knows, at most, and words or pairs that a task holds before it sends their counts on.
+KNOWN_PAIRS, HELD_KEYS = 1 << 20, 1 << 22
 #: Weight of the model of single words in that of pairs, in observations.
 PRIOR = 4.0
 
@@ -36,21 +36,20 @@ PRIOR = 4.0
 _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, counts, len(found)).astype(np.int64)
+def _counted(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Each key with its count, for every ``HELD_KEYS`` keys or so of a task."""
 
+    def batch(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["key", "n"])
 
-def _counted(keys: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Keys with their counts, summed over a task as far as its memory allows."""
-    held, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    held: list[np.ndarray] = []
     for some in keys:
-        new, n = np.unique(some, return_counts=True)
-        held, counts = _summed(np.r_[held, new], np.r_[counts, n])
-        if len(held) > HELD_PAIRS:
-            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], names=["key", "n"])
-            held, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts)], names=["key", "n"])
+        held.append(some)
+        if sum(map(len, held)) > HELD_KEYS:
+            yield batch(held)
+            held = []
+    yield batch(held)
 
 
 def _frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -95,16 +94,15 @@ def count_pairs(texts: DataFrame, vocab: np.ndarray) -> DataFrame:
 
 @dataclass(frozen=True)
 class WordModel:
-    """How often each word number occurs at all, and before another word."""
+    """The chance of each word number by itself, and how often it occurs before another word."""
 
-    own: np.ndarray
+    single: np.ndarray
     before: np.ndarray
 
     def losses(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The loss of each pair's second word after its first, where the pair occurred ``counts`` times."""
-        single = (self.own + PRIOR / len(self.own)) / (self.own.sum() + PRIOR)
         first, second = pairs >> BITS, pairs & ((1 << BITS) - 1)
-        return -np.log((counts + PRIOR * single[second]) / (self.before[first] + PRIOR))
+        return -np.log((counts + PRIOR * self.single[second]) / (self.before[first] + PRIOR))
 
 
 def _word_models(pairs: DataFrame, size: int) -> list[WordModel]:
@@ -115,7 +113,7 @@ def _word_models(pairs: DataFrame, size: int) -> list[WordModel]:
         found = pairs.groupBy(word.alias("word")).agg(*sums).toArrow()  # at most one row for each word number
         sides.append(np.zeros((2, size)))
         sides[-1][:, found["word"].to_numpy()] = [found[c].to_numpy() for c in ("target", "background")]
-    return [WordModel(own, before) for own, before in zip(*sides)]
+    return [WordModel((own + PRIOR / size) / (own.sum() + PRIOR), before) for own, before in zip(*sides)]
 
 
 def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -145,35 +143,31 @@ def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
     table = frequent.select("key", "target", "background").mapInArrow(with_losses, lossy).toArrow().sort_by("key")
     known = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in table.columns])
 
-    def looked_up(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Pairs of the texts, where each text's begin, their places among the known pairs or -1, and a hash of each text."""
-        keys, first = _pairs(vocab, data, offsets)
-        at = np.minimum(np.searchsorted(known.value[0], keys), len(known.value[0]) - 1)
-        if len(known.value[0]):
-            at[known.value[0][at] != keys] = -1
-        return keys, first, at, span_hashes(prefix_hashes(data), offsets[:-1], offsets[1:]).view(np.int64)
+    names, columns = ["n_words", "target_loss", "background_loss"], ["doc_id", "text", "key", "whole"]
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with the losses of its known pairs, and one for each other pair."""
+        known_keys, *known_losses = known.value
         for part, data, offsets in text_slices(batches, "text"):
-            _, first, at, texts = looked_up(data, offsets)
-            sums = [np.r_[0, np.cumsum(np.r_[losses, 0.0][at])] for losses in known.value[1:]]
-            columns = [pa.array(x) for x in (texts, np.diff(first), np.ones(len(part), np.int64), *(s[first[1:]] - s[first[:-1]] for s in sums))]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names=["doc_id", "text", "n_words", "copies", "target_loss", "background_loss"])
-
-    def others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_slices(batches, "text"):
-            keys, first, at, texts = looked_up(data, offsets)
+            keys, first = _pairs(vocab, data, offsets)
+            at = np.minimum(np.searchsorted(known_keys, keys), len(known_keys) - 1)
+            at[at >= 0] = np.where(known_keys[at[at >= 0]] == keys[at >= 0], at[at >= 0], -1)
+            sums = [np.r_[0, np.cumsum(np.r_[losses, 0.0][at])] for losses in known_losses]
+            texts = span_hashes(prefix_hashes(data), offsets[:-1], offsets[1:])
+            # No pair has a negative key. These are spread, so that the join deals the texts evenly.
+            own_keys = -1 - (mix(texts + np.arange(len(part), dtype=np.uint64)) >> np.uint64(1)).astype(np.int64)
+            whole = pa.StructArray.from_arrays([pa.array(np.diff(first)), *(pa.array(s[first[1:]] - s[first[:-1]]) for s in sums)], names=names)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts.view(np.int64)), pa.array(own_keys), whole], names=columns)
             rows = np.repeat(np.arange(len(part)), np.diff(first))[at < 0]
-            columns = [part["doc_id"].take(pa.array(rows)), pa.array(texts[rows]), pa.array(keys[at < 0])]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "key"])
+            others = [part["doc_id"].take(pa.array(rows)), pa.array(texts.view(np.int64)[rows]), pa.array(keys[at < 0]), pa.nulls(len(rows), whole.type)]
+            yield pa.RecordBatch.from_arrays(others, names=columns)
 
-    scores = docs.mapInArrow(scored, "doc_id long, text long, n_words long, copies long, target_loss double, background_loss double")
-    rare = docs.mapInArrow(others, "doc_id long, text long, key long").join(pairs.mapInArrow(with_losses, lossy), "key")
+    rows = docs.mapInArrow(scored, "doc_id long, text long, key long, whole struct<n_words: long, target_loss: double, background_loss: double>")
+    rows = rows.join(pairs.mapInArrow(with_losses, lossy), "key", "left")
     # Rows with the same id and text have the same losses, so they are summed as one and then told apart again.
-    whole = (
-        scores.union(rare.select("doc_id", "text", zero, zero, "target_loss", "background_loss"))
-        .groupBy("doc_id", "text")
-        .agg(F.max("n_words").alias("n_words"), F.sum("copies").alias("copies"), *(F.sum(c).alias(c) for c in ("target_loss", "background_loss")))
+    whole = rows.groupBy("doc_id", "text").agg(
+        F.max("whole.n_words").alias("n_words"), F.count("whole").alias("copies"),
+        *(F.sum(F.coalesce(f"whole.{c}", c)).alias(c) for c in names[1:]),
     )
     each = F.col("copies") * F.greatest("n_words", F.lit(1))
     return whole.select(
