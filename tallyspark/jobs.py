@@ -1,7 +1,7 @@
 """Every analysis as a job of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the input tables as ``<name>.parquet``
-(``daily_cases``, ``daily_vaccinations``, ``matches``, ``deliveries``). Each
+(``daily_cases``, ``daily_vaccinations``, ``vaccination_reports``, ``matches``, ``deliveries``). Each
 job reads what it needs and returns a lazy DataFrame; nothing runs until the
 caller acts on it. Jobs that write tables or keep streaming state put them
 in a fresh folder under ``spark.checkpoint.dir`` (see ``tallyspark.session``).
@@ -508,3 +508,18 @@ def death_rate_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
 def bowler_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs conceded per six legal balls per bowler."""
     return cricket.bowler_economy(_deliveries(spark, data_dir))
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and by how much later reports change a day's figures, per location."""
+    return epidemic.report_revisions(_cases(spark, data_dir))
+
+
+def test_positivity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases as a percentage of new tests per location and week."""
+    return epidemic.test_positivity_weekly(_cases(spark, data_dir), read_table(spark, data_dir, "vaccination_reports"))
+
+
+def runs_by_innings_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, wickets and scoring rate in the opening, middle and final overs, per season."""
+    return cricket.runs_by_innings_phase(_matches(spark, data_dir), _deliveries(spark, data_dir))

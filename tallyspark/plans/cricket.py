@@ -905,3 +905,43 @@ FROM (SELECT bowler,
       WHERE bowler IS NOT NULL GROUP BY bowler)
 ORDER BY economy ASC NULLS LAST, bowler
 """
+
+
+# First over of each part of an innings; overs count from 0.
+PHASES = {"opening": 0, "middle": 6, "final": 15}
+
+
+def runs_by_innings_phase(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Runs, wickets, legal balls and runs per six legal balls in each phase of the innings, per season.
+
+    Innings 1 and 2 only, each ball once. Balls are summed per match and phase before they meet the matches.
+    """
+    number = sum(F.when(F.col("over") >= first, 1).otherwise(0) for first in PHASES.values())
+    balls = _distinct_balls(deliveries.where(F.col("inning").isin(1, 2)), "total_runs", "is_wicket", "extras_type")
+    legal = F.col("extras_type").isNull() | ~F.col("extras_type").isin(*ILLEGAL_BALL_EXTRAS)
+    per_match = balls.groupBy("id", number.alias("number")).agg(
+        F.sum("total_runs").alias("runs"), F.sum("is_wicket").alias("wickets"), F.count_if(legal).alias("legal_balls")
+    )
+    return (
+        per_match.join(_seasons(matches).distinct(), "id")
+        .groupBy("season", "number")
+        .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("runs", "wickets", "legal_balls")))
+        .orderBy("season", "number")
+        .select(
+            "season", F.element_at(F.array(*map(F.lit, PHASES)), F.col("number")).alias("phase"),
+            "runs", "wickets", "legal_balls", (ratio("runs", "legal_balls") * 6).alias("runs_per_over"),
+        )
+    )
+
+
+RUNS_BY_INNINGS_PHASE_SQL = f"""
+SELECT season, phase, runs, wickets, legal_balls, {q.ratio("runs", "legal_balls")} * 6 AS runs_per_over
+FROM (SELECT season, CASE WHEN over < 6 THEN 'opening' WHEN over < 15 THEN 'middle' ELSE 'final' END AS phase,
+             min(over) AS first_over, CAST(coalesce(sum(total_runs), 0) AS BIGINT) AS runs,
+             CAST(coalesce(sum(is_wicket), 0) AS BIGINT) AS wickets,
+             count(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ({_ILLEGAL})) AS legal_balls
+      FROM (SELECT DISTINCT * FROM deliveries WHERE inning IN (1, 2))
+      JOIN (SELECT DISTINCT id, season FROM {q.seasons()} WHERE season IS NOT NULL) USING (id)
+      GROUP BY season, phase)
+ORDER BY season, first_over
+"""

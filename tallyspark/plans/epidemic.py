@@ -640,3 +640,83 @@ FROM (SELECT continent, sum(new_cases) AS total_cases, CAST(sum({q.bigint_of('ne
       FROM {q.latest_cases()} WHERE continent IS NOT NULL GROUP BY continent)
 ORDER BY death_pct DESC NULLS LAST, continent
 """
+
+
+# ---------------------------------------------------------------- revisions and tests
+
+
+def report_revisions(cases: DataFrame) -> DataFrame:
+    """Per location, how often and by how much the last report of a day differs from its first.
+
+    ``n_reissued`` counts days published more than once, ``n_revised`` those whose new cases or deaths changed; a
+    value that appears or vanishes is a change of unknown size. Copies collapse map-side, by location and day.
+    """
+    days = (
+        cases.withColumn("deaths", text_to_bigint("new_deaths"))
+        .groupBy("location", "date")
+        .agg(
+            (F.min("reported_at") < F.max("reported_at")).alias("reissued"),
+            *(pick(c, "reported_at").alias(f"{when}_{c}") for c in ("new_cases", "deaths") for when, pick in (("first", F.min_by), ("last", F.max_by))),
+        )
+    )
+    revised = ~(F.col("first_new_cases").eqNullSafe(F.col("last_new_cases")) & F.col("first_deaths").eqNullSafe(F.col("last_deaths")))
+    cases_change = F.col("last_new_cases") - F.col("first_new_cases")
+    by_location = days.groupBy("location").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_if("reissued").alias("n_reissued"),
+        F.count_if(revised).alias("n_revised"),
+        F.coalesce(F.sum(cases_change), F.lit(0.0)).alias("cases_change"),
+        F.coalesce(F.sum(F.col("last_deaths") - F.col("first_deaths")), F.lit(0)).alias("deaths_change"),
+        F.coalesce(F.max(F.abs(cases_change)), F.lit(0.0)).alias("largest_cases_change"),
+    )
+    return by_location.select(
+        "location", "n_days", "n_reissued", "n_revised", percent("n_revised", "n_days").alias("revised_pct"),
+        "cases_change", "deaths_change", "largest_cases_change",
+    )
+
+
+REPORT_REVISIONS_SQL = f"""
+WITH r AS (SELECT location, date, reported_at, new_cases, {q.bigint_of("new_deaths")} AS deaths FROM daily_cases),
+first AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY location, date ORDER BY reported_at) = 1),
+last AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC) = 1)
+SELECT last.location, count(*) AS n_days, count(*) FILTER (WHERE first.reported_at <> last.reported_at) AS n_reissued,
+       count(*) FILTER (WHERE first.new_cases IS DISTINCT FROM last.new_cases OR first.deaths IS DISTINCT FROM last.deaths) AS n_revised,
+       n_revised / n_days * 100.0 AS revised_pct,
+       coalesce(sum(last.new_cases - first.new_cases), 0) AS cases_change,
+       CAST(coalesce(sum(last.deaths - first.deaths), 0) AS BIGINT) AS deaths_change,
+       coalesce(max(abs(last.new_cases - first.new_cases)), 0) AS largest_cases_change
+FROM first JOIN last ON first.location IS NOT DISTINCT FROM last.location AND first.date IS NOT DISTINCT FROM last.date
+GROUP BY last.location
+"""
+
+
+def test_positivity_weekly(cases: DataFrame, vaccination_reports: DataFrame) -> DataFrame:
+    """New cases as a percentage of new tests per location and Monday-based week.
+
+    Both come from the latest report of each day, and only days with both count. Test reports spell some locations in
+    other letter case or with spaces around them.
+    """
+    place = F.lower(F.trim("location"))
+    tests = latest_per_key(
+        vaccination_reports.select(place.alias("place"), "date", "reported_at", text_to_bigint("new_tests").alias("new_tests")),
+        ["place", "date"], "reported_at",
+    )
+    latest = latest_reports(cases.select("location", "date", "reported_at", "new_cases")).withColumn("place", place)
+    days = latest.drop("reported_at").join(tests, ["place", "date"]).where("new_cases IS NOT NULL AND new_tests IS NOT NULL")
+    return (
+        days.groupBy("location", F.trunc("date", "week").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("n_days"), F.sum("new_cases").alias("new_cases"), F.sum("new_tests").alias("new_tests"))
+        .withColumn("positivity_pct", percent("new_cases", "new_tests"))
+    )
+
+
+TEST_POSITIVITY_WEEKLY_SQL = f"""
+SELECT location, week_start, n_days, new_cases, new_tests, {q.percent("new_cases", "new_tests")} AS positivity_pct
+FROM (SELECT c.location, CAST(date_trunc('week', c.date) AS DATE) AS week_start, count(*) AS n_days,
+             sum(c.new_cases) AS new_cases, CAST(sum(t.new_tests) AS BIGINT) AS new_tests
+      FROM {q.latest_cases()} c
+      JOIN (SELECT lower(trim(location)) AS place, date, {q.bigint_of("new_tests")} AS new_tests FROM vaccination_reports
+            QUALIFY row_number() OVER (PARTITION BY lower(trim(location)), date ORDER BY reported_at DESC) = 1) t
+        ON t.place = lower(trim(c.location)) AND t.date = c.date
+      WHERE c.new_cases IS NOT NULL AND t.new_tests IS NOT NULL GROUP BY ALL)
+"""

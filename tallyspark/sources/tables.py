@@ -87,9 +87,13 @@ DELIVERIES = _schema(
     ("bowling_team", _S),
 )
 
+# The vaccination feed with the time at which each report was published.
+VACCINATION_REPORTS = T.StructType([*DAILY_VACCINATIONS.fields, T.StructField("reported_at", T.TimestampType(), True)])
+
 SCHEMAS: dict[str, T.StructType] = {
     "daily_cases": DAILY_CASES,
     "daily_vaccinations": DAILY_VACCINATIONS,
+    "vaccination_reports": VACCINATION_REPORTS,
     "matches": MATCHES,
     "deliveries": DELIVERIES,
 }

@@ -37,7 +37,7 @@ def data_dir(data_root):
 
 
 def _public_jobs():
-    skip = {"read_table", "run_dir", "read_innings_totals", "start_innings_totals", "read_latest_reports",
+    skip = {"read_table", "table_path", "run_dir", "read_innings_totals", "start_innings_totals", "read_latest_reports",
             "start_latest_reports", "DataFrame", "SparkSession"}
     return sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)) and n not in skip)
 

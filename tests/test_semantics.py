@@ -587,3 +587,32 @@ def test_running_doses_multiply_repeated_reports(spark):
     doses = spark.createDataFrame([("L", day(1), "5"), ("L", day(1), "7"), ("L", day(2), None), ("L", day(3), "1"), ("L", day(4), "9")], "location string, date date, new_vaccinations string")
     got = sorted((r["date"].day, r["cumulative_vaccinations"]) for r in epidemic.cumulative_vaccinations(cases, doses).collect())
     assert got == [(1, 24)] * 4 + [(2, 24), (3, 25)]
+
+
+def test_revisions_compare_the_first_and_the_last_report(spark):
+    at = lambda n: dt.datetime(2021, 2, n)
+    report = lambda day, when, n, deaths: {"location": "L", "date": D(2021, 1, day), "reported_at": at(when), "new_cases": n, "new_deaths": deaths}
+    rows = [report(1, 1, 5.0, "1"), report(1, 2, 99.0, "9"), report(1, 3, 3.0, " 2.0 "), report(2, 1, None, "1"), report(2, 2, 4.0, "1"),
+            report(3, 1, 7.0, None), report(3, 2, 7.0, "n/a"), report(4, 1, 1.0, "1")]
+    got = _values(epidemic.report_revisions(_cases(spark, rows + rows[:3])), "n_days", "n_reissued", "n_revised", "revised_pct",
+                  "cases_change", "deaths_change", "largest_cases_change")
+    assert got == [(4, 3, 2, 50.0, -2.0, 1, 2.0)]
+
+
+def test_positivity_counts_days_with_both_figures(spark):
+    # 2021-01-04 is a Monday.
+    cases = _cases(spark, [{"location": "Le Lo", "date": D(2021, 1, n), "new_cases": c} for n, c in ((3, 1.0), (4, 2.0), (5, None), (6, 3.0), (7, 9.0))])
+    tests = [("LE LO ", D(2021, 1, n), t, dt.datetime(2021, 2, when)) for n, t, when in
+             ((3, "0", 1), (4, "99", 1), (4, "10", 2), (4, "10", 2), (5, "5", 1), (6, "10.9", 1), (7, "n/a", 1))]
+    reports = spark.createDataFrame(tests, "location string, date date, new_tests string, reported_at timestamp")
+    got = _values(epidemic.test_positivity_weekly(cases, reports), "week_start", "n_days", "new_cases", "new_tests", "positivity_pct")
+    assert sorted(got) == [(D(2020, 12, 28), 1, 1.0, 0, None), (D(2021, 1, 4), 2, 5.0, 20, 25.0)]
+
+
+def test_phases_split_the_innings_at_the_sixth_and_fifteenth_over(spark):
+    balls = [{"id": 1, "over": o, "total_runs": r, "is_wicket": w, "extras_type": e} for o, r, w, e in
+             ((0, 1, 0, None), (5, None, 1, "byes"), (6, 4, 0, "wides"), (14, 2, 0, None), (15, 6, 0, "noballs"))]
+    other = [{"id": 1, "inning": 3, "total_runs": 9}, {"id": 2, "total_runs": 9}, {"id": 3, "total_runs": 9}]
+    matches = _matches(spark, [{"id": 1, "date": "2015-04-01"}] * 2 + [{"id": 2, "date": "TBC"}])
+    got = _values(cricket.runs_by_innings_phase(matches, _deliveries(spark, balls + balls[:2] + other)), "season", "phase", "runs", "wickets", "legal_balls", "runs_per_over")
+    assert got == [(2015, "opening", 1, 1, 2, 3.0), (2015, "middle", 6, 0, 1, 36.0), (2015, "final", 6, 0, 0, None)]

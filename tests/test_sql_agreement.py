@@ -97,6 +97,9 @@ ORDERED: dict[str, list[tuple[str, bool]] | None] = {
     "season_points_table": [("season", False), ("won", True), ("team", False)],
     "death_rate_by_continent": [("death_pct", True), ("continent", False)],
     "bowler_economy": [("economy", False), ("bowler", False)],
+    "report_revisions": None,
+    "test_positivity_weekly": None,
+    "runs_by_innings_phase": [("season", False)],
 }
 
 # Streaming jobs end in the same table as their batch counterparts.
@@ -132,7 +135,7 @@ def test_job_matches_sql(spark, sample, name):
 
 def test_every_job_is_checked():
     public = {n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))}
-    public -= {"DataFrame", "SparkSession", "read_table", "run_dir", "read_innings_totals",
+    public -= {"DataFrame", "SparkSession", "read_table", "table_path", "run_dir", "read_innings_totals",
                "start_innings_totals", "read_latest_reports", "start_latest_reports"}
     approximate = {"approx_batsmen_per_season", "approx_innings_runs_median"}
     assert public - approximate == set(ORDERED)
