@@ -489,6 +489,18 @@ def test_points_table_counts_both_team_columns(spark):
     assert got == [("A", 2, 2, 0, 0), ("B", 2, 0, 1, 1), ("C", 2, 0, 1, 1)]
 
 
+def test_toss_decision_win_rate_compares_names_exactly(spark):
+    m = _matches(spark, [
+        {"id": 1, "toss_decision": "bat", "toss_winner": "A", "winner": "A"},
+        {"id": 1, "toss_decision": "bat", "toss_winner": "A", "winner": "A"},
+        {"id": 2, "toss_decision": "bat", "toss_winner": "A", "winner": "a "},
+        {"id": 3, "toss_decision": "bat", "toss_winner": "A", "winner": "B"},
+        {"id": 4, "toss_decision": "field", "toss_winner": "A", "winner": None},
+    ])
+    got = _values(cricket.toss_decision_win_rate(m), "toss_decision", "n_matches", "n_toss_winner_won", "win_pct")
+    assert got == [("bat", 4, 2, 50.0)]
+
+
 def test_venue_toss_advantage_counts_decided_matches(spark):
     m = _matches(spark, [
         {"id": 1, "venue": "G", "toss_winner": "A", "winner": "A"},
