@@ -6,8 +6,10 @@ Two documents are linked when their sets share at least 75 % of their union. The
    Documents with the same set are one from here on.
 2. Documents that share a key meet in one group. Linked documents miss each other with a probability of
    ``(1 - 0.75) ** KEYS``, about 4e-15, less than that of a clash of hashes; sets with few n-grams never do.
-   Keys that more than ``COMMON`` documents have, such as those of a licence or a cookie notice, come last
-   in each document's order. So a frequent passage brings no crowd of unlike documents together.
+   Keys that more than ``COMMON`` documents have, such as those of a licence or a cookie notice, would bring crowds
+   of unlike documents together. A document goes without them if ``RARE`` of its ``LOW`` smallest hashes are rare,
+   and looks for partners by all of these instead. To share none of them with a linked document, ``RARE`` of the
+   ``LOW`` smallest hashes of both would have to be in one of the two only, which is as unlikely as the above.
 3. Each group is arranged as a tree. A node holds the OR of the bitmaps below it and the range of set sizes.
    Two trees are walked together, and a pair of nodes is left out when no pair of documents below it can
    share enough, or when all of them are connected already.
@@ -34,8 +36,8 @@ from tallyspark.sources.tables import read_table
 
 #: Words in an n-gram.
 N = 5
-#: Keys by which a document looks for partners, and hashes from which they are chosen.
-KEYS, LOW = 24, 72
+#: Keys by which a document looks for partners, hashes from which they are chosen, and rare ones that are enough.
+KEYS, LOW, RARE = 24, 72, 50
 #: A key that more documents have counts as common.
 COMMON = 200
 #: Bits of a signature, children of a tree node, and node pairs looked at together.
@@ -216,10 +218,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     commons = low.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common"))
     # All but short sets need only their first keys: with 0.75 n n-grams in common, one is among the first n / 4 + 1.
     needed = F.least(F.lit(KEYS), (F.col("n_shingles") / 4).cast("int") + 1)
-    ordered = F.when(F.col("common").isNull(), F.col("low")).otherwise(
-        F.concat(F.array_except("low", "common"), F.array_intersect("low", "common"))
-    )
-    keyed = sets_once.select("id", "low", "n_shingles").join(commons, "id", "left").select("id", F.explode(F.slice(ordered, F.lit(1), needed)).alias("key"))
+    first, rare = F.slice("low", F.lit(1), needed), F.array_except("low", "common")
+    keys = F.when(F.col("common").isNull(), first).when(F.size(rare) >= RARE, rare).otherwise(F.array_union(first, rare))
+    keyed = sets_once.select("id", "low", "n_shingles").join(commons, "id", "left").select("id", F.explode(keys).alias("key"))
     keyed = written(keyed, "ngram_join")
     shared = keyed.join(keyed.groupBy("key").count().where("count > 1").select("key"), "key")
     members = written(shared.join(sets_once.select("id", "n_shingles", "bits"), "id").withColumn("component_id", F.col("id")), "ngram_join")

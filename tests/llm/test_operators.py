@@ -82,6 +82,14 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert [r[0] for r in got] == [0]
 
 
+def test_a_text_is_linked_with_all_that_add_own_words_to_it(spark):
+    shared = prose(10, 300)
+    longer = [f"{shared} {prose(1000 + i, 95)}" for i in range(600)]
+    assert all(4 * len(shingle_set(shared)) >= 3 * len(shingle_set(t)) for t in longer)
+    got = ngram_join.near_duplicates(documents(spark, [shared, *longer])).where("component_id <> 0").count()
+    assert got == 0
+
+
 def test_suffixes_are_in_order():
     chance = random.Random(5)
     for _ in range(500):
