@@ -25,7 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.arrowtext import list_array, mix, ragged_ranges, runs_of, text_slices, whole_groups, words
@@ -40,6 +40,8 @@ N = 5
 KEYS, LOW, RARE = 24, 72, 50
 #: A key that more documents have counts as common.
 COMMON = 200
+#: Column added to a table for a while, named so that it clashes with none of its own.
+ROW_KEY = "__row_key"
 #: Bits of a signature, children of a tree node, and node pairs looked at together.
 SIGNATURE_BITS, FAN_OUT, AT_ONCE = 2048, 8, 1 << 16
 
@@ -73,23 +75,24 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 part["doc_id"],
+                part["row_key"],
                 pa.array(counts),
                 *map(pa.array, digests),
                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(SIGNATURE_BITS // 8), len(part), [None, pa.py_buffer(bits)]).cast(pa.binary()),
                 list_array(values.view(np.int64)[ragged_ranges(first, few)], few, pa.int64()),
             ],
-            names=["doc_id", "n_shingles", "digest", "digest2", "bits", "low"],
+            names=["doc_id", "row_key", "n_shingles", "digest", "digest2", "bits", "low"],
         )
 
 
 def _sets_of(wanted):
-    """Whole sets of the documents that the broadcast filter ``wanted`` lets pass."""
+    """Whole sets of the rows that the broadcast filter ``wanted`` lets pass."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = (b.filter(pa.array(may_hold(wanted.value, b["doc_id"].to_numpy()))) for b in batches if len(b))
+        own = (b.filter(pa.array(may_hold(wanted.value, b["row_key"].to_numpy()))) for b in batches if len(b))
         for part, data, offsets in text_slices(own, "text"):
             values, counts = shingles(data, offsets)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], list_array(values.view(np.int64), counts, pa.int64())], names=["id", "set"])
+            yield pa.RecordBatch.from_arrays([part["row_key"], list_array(values.view(np.int64), counts, pa.int64())], names=["id", "set"])
 
     return sets
 
@@ -184,7 +187,7 @@ def _linked(members: DataFrame, docs: DataFrame, full: bool) -> DataFrame:
     pairs = written(grouped.mapInArrow(_tree_pairs(full), "a long, b long").where("a <> b").distinct(), "ngram_join")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = key_filter(ids.select(F.col("id").alias("key")))
-    sets = docs.mapInArrow(_sets_of(wanted), "id long, set array<long>").join(ids, "id", "left_semi")
+    sets = docs.mapInArrow(_sets_of(wanted), "id long, set array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
     )
@@ -192,26 +195,28 @@ def _linked(members: DataFrame, docs: DataFrame, full: bool) -> DataFrame:
     return written(both.where(7 * shared >= 3 * total).select("a", "b"), "ngram_join")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for each row of ``docs``.
+def _row_key() -> Column:
+    """A hash of a row's id and text. Only rows that have both in common share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    ``docs`` needs ``doc_id`` (a whole number) and ``text``; other columns are ignored. Words are lower-cased in
-    A-Z and split at ASCII white space. A null or empty text, or one of white space only, has no n-grams and links
-    with nothing. A row without an id is left out. Rows that share an id are separate documents. Texts of any length
-    count whole. An empty table gives an empty result.
+
+def _components(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n_shingles``, ``component_id``, ``component`` and ``n_rows`` for each row of ``docs``.
+
+    ``component`` is a key of the row's component, ``component_id`` the smallest id there, and ``n_rows`` its number of rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    kinds = "doc_id long, n_shingles long, digest long, digest2 long, bits binary, low array<long>"
+    docs = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), F.col("text").cast("string"))
+    kinds = "doc_id long, row_key long, n_shingles long, digest long, digest2 long, bits binary, low array<long>"
     signed = written(docs.mapInArrow(_signatures, kinds), "ngram_join")
     digests = ["n_shingles", "digest", "digest2"]
     full = signed.where("n_shingles > 0")
-    firsts = full.groupBy(*digests).agg(F.min("doc_id").alias("id"))
-    # One row for each distinct set. A repeated id with two texts keeps both, told apart by the digest.
+    # One row for each distinct set, named by a row key, since ids can be missing or stand for several texts.
+    firsts = full.groupBy(*digests).agg(F.min("row_key").alias("id"), F.min("doc_id").alias("first"), F.count("*").alias("n"))
     firsts = written(firsts, "ngram_join")
     sets_once = (
-        full.join(firsts.withColumnRenamed("id", "doc_id"), [*digests, "doc_id"], "left_semi")
-        .dropDuplicates([*digests, "doc_id"])
-        .select(F.col("doc_id").alias("id"), "n_shingles", "bits", "low")
+        full.join(firsts.select(*digests, F.col("id").alias("row_key")), [*digests, "row_key"], "left_semi")
+        .dropDuplicates([*digests, "row_key"])
+        .select(F.col("row_key").alias("id"), "n_shingles", "bits", "low")
     )
     low = sets_once.select("id", F.explode("low").alias("key"))
     common = low.groupBy("key").count().where(F.col("count") > COMMON).select("key")
@@ -228,15 +233,48 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = connected_components(links).withColumnRenamed("component_id", "known")
     members = members.join(known, "id", "left").withColumn("component_id", F.coalesce("known", "id")).drop("known")
     links = links.union(_linked(members, docs, full=True))
-    reached = firsts.join(connected_components(links), "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return alone.union(full.select("doc_id", *digests).join(reached, digests).select("doc_id", "n_shingles", "component_id"))
+    linked = written(connected_components(links).withColumnRenamed("component_id", "component").join(firsts.select("id", "first", "n"), "id"), "ngram_join")
+    whole = linked.groupBy("component").agg(F.min("first").alias("least"), F.sum("n").alias("total"))
+    reached = firsts.join(linked.select("id", "component").join(whole, "component"), "id", "left").select(
+        *digests,
+        F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("least")).alias("component_id"),
+        F.coalesce("component", "id").alias("component"),
+        F.coalesce("total", "n").alias("n_rows"),
+    )
+    names = ["doc_id", "row_key", "n_shingles", "component_id", "component", "n_rows"]
+    alone = signed.where("n_shingles = 0").select(*names[:3], F.col("doc_id"), F.col("row_key"), F.lit(1).cast("long")).toDF(*names)
+    return alone.union(full.select("doc_id", "row_key", *digests).join(reached, digests).select(*names))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for each row of ``docs``.
+
+    ``docs`` needs ``doc_id`` (a whole number) and ``text``; other columns are ignored. Words are lower-cased in
+    A-Z and split at ASCII white space. A null or empty text, or one of white space only, has no n-grams and links
+    with nothing. A row without an id is left out. Rows that share an id are separate documents. Texts of any length
+    count whole. An empty table gives an empty result.
+    """
+    return _components(docs.where(F.col("doc_id").cast("long").isNotNull())).select("doc_id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, but of each group of near copies only that with the smallest id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("__copy_id")).distinct()
-    return docs.join(written(copies, "ngram_join"), F.col("doc_id").cast("long") == F.col("__copy_id"), "left_anti")
+    """The rows of ``docs``, with all their columns, but of each group of near copies only that with the smallest id.
+
+    Rows without an id come last. Of rows with the same id, one text is kept, and of rows that also share the text, one
+    row. Rows without words have no copies, so all of them stay.
+    """
+    copies = written(_components(docs).where("n_rows > 1").select("doc_id", "row_key", "component"), "ngram_join")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key"))
+    kept = copies.groupBy("component").agg(first.alias("first")).select(F.col("first.row_key").alias("row_key"), F.lit(True).alias("kept"))
+    counts = copies.groupBy("row_key").agg(F.count("*").alias("n")).join(kept, "row_key", "left")
+    left_out = counts.where("kept is null or n > 1").select(F.col("row_key").alias(ROW_KEY), F.col("kept").isNotNull().alias("once"))
+    left_out = written(left_out, "ngram_join")
+    keyed = docs.withColumn(ROW_KEY, _row_key())
+    rest = keyed.join(left_out, ROW_KEY, "left_anti").drop(ROW_KEY)
+    equal = left_out.where("once")
+    if equal.isEmpty():
+        return rest
+    return rest.union(keyed.join(equal, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,14 @@ def test_a_text_is_linked_with_all_that_add_own_words_to_it(spark):
     assert got == 0
 
 
+def test_one_of_each_group_of_near_copies_stays_whatever_the_ids(spark):
+    a, b, c, d, e = (prose(30 + i, 80) for i in range(5))
+    rows = [(1, a), (1, a), (None, a), (2, b), (5, b), (5, c), (None, d), (None, d), (None, d + " more"), (7, e), (7, e + " more"), (8, None), (None, "")]
+    kept = ngram_join.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = [(r["doc_id"], r["text"].removesuffix(" more") if r["text"] else r["text"]) for r in kept]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (5, c), (None, d), (7, e), (8, None), (None, "")], key=str)
+
+
 def test_suffixes_are_in_order():
     chance = random.Random(5)
     for _ in range(500):
