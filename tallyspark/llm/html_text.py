@@ -5,7 +5,9 @@ recurs on many of them belongs to the site's template and goes, unless it is ins
 articles share is still text. Elements whose tag or class says that they aren't content, such as ``nav``, ``footer``
 or ``class="ad"``, go on every page, since a menu may differ from page to page.
 
-The article is the first ``article`` or ``main`` element, or one with such a role; without one it is the whole body.
+The article is every ``article`` or ``main`` element, or one with such a role, that is in no other; without one it is
+the whole body. Inside it, a class counts only if its whole name says so, since ``entry-header`` or ``social-history``
+may well hold text, and an id never counts.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ _NO_CONTENT_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
     "header menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Inside an article, these can also name its heading, a note to the reader or a remark in code.
+_NO_CONTENT_IN_MAIN = _NO_CONTENT_WORDS - {"header", "notice", "notices", "comment", "disclaimer"}
 _MAIN_ROLES = frozenset(["main", "article"])
 #: A start tag of these ends an open element of the tags after it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -51,14 +55,17 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = "", inside_main: bool = False):
         found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-        names = set(re.split(r"[\s_-]+", f"{found.get('class', '')} {found.get('id', '')}")) if found else set()
+        if inside_main:
+            named = any(set(re.split(r"[_-]+", name)) <= _NO_CONTENT_IN_MAIN for name in found.get("class", "").split())
+        else:
+            named = bool(found) and not _NO_CONTENT_WORDS.isdisjoint(re.split(r"[\s_-]+", f"{found.get('class', '')} {found.get('id', '')}"))
         self.tag = tag
         self.parts: list[str | Element] = []
         self.main = tag in _MAIN_ROLES or found.get("role") in _MAIN_ROLES
         self.dropped = (
             tag in _NO_CONTENT
             or (tag == "header" and not inside_main)
-            or (not self.main and bool(names & _NO_CONTENT_WORDS))
+            or (not self.main and named)
             or "hidden" in found
             or found.get("aria-hidden") == "true"
         )
@@ -126,22 +133,24 @@ def subtree_hashes(root: Element) -> dict[int, int]:
     return hashes
 
 
-def _main_element(root: Element) -> Element | None:
-    todo = [root]
+def _main_elements(root: Element) -> list[Element]:
+    """The articles of a page in order, without those inside another."""
+    found, todo = [], [root]
     while todo:
         element = todo.pop()
         if element.main:
-            return element
-        todo += [p for p in reversed(element.parts) if isinstance(p, Element) and not p.dropped]
-    return None
+            found.append(element)
+        else:
+            todo += [p for p in reversed(element.parts) if isinstance(p, Element) and not p.dropped]
+    return found
 
 
 def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
-    """Text of the article: its blocks in order, joined by one space, each with single spaces."""
-    main = _main_element(root)
-    hashes = subtree_hashes(root) if template and not main else {}
+    """Text of the articles: their blocks in order, joined by one space, each with single spaces."""
+    mains = _main_elements(root)
+    hashes = subtree_hashes(root) if template and not mains else {}
     pieces: list[str] = []
-    todo: list[str | Element] = [main or root]
+    todo: list[str | Element] = [*reversed(mains)] or [root]
     while todo:
         part = todo.pop()
         if isinstance(part, str):

@@ -245,6 +245,14 @@ def test_main_text_of_a_page_and_of_a_site_with_a_template(spark):
     assert got[3] == ("text 3", 6) and got[8] == ("", 0) and got[9] == ("On each page", 12)
 
 
+def test_all_articles_keep_sections_whose_names_only_sound_like_no_content():
+    page = (
+        "<div id='menu'>Menu</div><article><div class='entry-header'><h1>A</h1></div><section id='social-history'>b</section>"
+        "<div class='social-share'>Share</div><div class='box ad'>buy</div></article><article><p class='notice'>c</p></article>"
+    )
+    assert html_text.main_text(html_text.parse(page)) == "A b c"
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 16))
