@@ -119,15 +119,20 @@ class Words:
     sums: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> Words:
-    """Every word of the texts that ``text_bytes`` returned; ``gaps`` tells for each byte whether it parts words."""
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE, breaks: np.ndarray | None = None, lower: bool = True) -> Words:
+    """Every word of the texts that ``text_bytes`` returned; ``gaps`` tells for each byte whether it parts words.
+
+    Words also end at the places in ``breaks``. With ``lower`` off, hashes tell A-Z from a-z.
+    """
     ink = np.zeros(len(data) + 2, bool)
     ink[1:-1] = ~gaps[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
+    if breaks is not None:
+        cut[breaks] = True
     starts = np.flatnonzero(ink[1:] & (~ink[:-1] | cut))
     ends = np.flatnonzero(ink[:-1] & (~ink[1:] | cut))
-    sums = prefix_hashes(data, lower=True)
+    sums = prefix_hashes(data, lower)
     return Words(starts, ends, span_hashes(sums, starts, ends), np.searchsorted(starts, offsets), sums)
 
 

@@ -1,12 +1,12 @@
 """Byte-pair encoding and decoding of whole corpora, with the encodings of repeated chunks reused.
 
-Texts are cut into chunks at white space, and words of over ``LONG`` bytes also where a rolling hash of the
-last bytes says so. Cuts depend on the content alone, so documents that share text share chunks. A task
+Texts are cut into chunks at white space and between letters and marks, and words of over ``LONG`` bytes also
+where a rolling hash of the last bytes says so. Cuts depend on the content alone, so documents that share text share chunks. A task
 encodes each distinct chunk once, keeps the result under the chunk's hash, and puts texts together from these.
 
-A tokenizer that drops white space treats what lies between as separate texts, so such cuts change nothing.
-Inside a long word a cut may fall into a token. There, neighbouring chunks are encoded again as one until
-that gives the same ids as the chunks on their own.
+A tokenizer that drops white space and parts letters from marks treats what lies between as separate texts, so
+such cuts change nothing. Inside a long word a cut may fall into a token. There, neighbouring chunks are encoded
+again as one until that gives the same ids as the chunks on their own.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,16 @@ from tallyspark.sources.tables import read_table
 LONG, SEEN, CUT_BITS = 96, 16, 6
 #: Token ids that a task keeps for reuse; beyond, it starts anew.
 KEPT_IDS = 2 << 20
+#: Characters that the tokenizer always parts from letters beside them. An apostrophe can belong to the letters
+#: after it, and a bar to a special token.
+MARKS = b"0123456789!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
+#: A character that texts hardly ever hold and that has a token of its own; it goes between chunks encoded at once.
+BETWEEN = "\x01"
+
+_ODD = BETWEEN.encode()
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(65, 91), *range(97, 123)]] = 1
+_KINDS[list(MARKS)] = 2
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -49,11 +60,18 @@ def hash_chunks(word: bytes) -> list[bytes]:
     return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
 
+def _letter_ends(data: np.ndarray) -> np.ndarray:
+    """Where an ASCII letter and a mark of ``MARKS`` meet."""
+    kind = _KINDS[data]
+    return np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
+
+
 class ChunkEncoder:
     """Encodes texts with ``tokenizer`` and remembers the ids of each chunk."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.between = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -62,62 +80,85 @@ class ChunkEncoder:
         self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
-        # In groups, since the tokenizer's results hold far more than the ids.
-        groups = (texts[i : i + 4096] for i in range(0, len(texts), 4096))
-        return [e.ids for g in groups for e in self.tokenizer.encode_batch_fast(g, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _together(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``chunks``, joined, and how many each has. Many chunks are encoded as one text, which takes half the time."""
+        flat, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for at in range(0, len(chunks), 2048):
+            text = f" {BETWEEN} ".join(chunks[at : at + 2048])
+            ids = np.array(self._plain([text])[0], np.int32)
+            ends = np.flatnonzero(ids == self.between[0])
+            flat.append(np.delete(ids, ends))
+            counts.append(np.diff(np.r_[-1, ends, len(ids)]) - 1)
+        return np.concatenate(flat), np.concatenate(counts)
 
     def encode_long(self, word: bytes) -> list[int]:
-        """The ids of one word, from those of its chunks."""
+        """The ids of one word, from those of its chunks.
+
+        Neighbours whose ids change when they are encoded as one become one chunk, until none do. Each round encodes
+        only what the last one joined, all neighbours of a run at once, so the time grows with the length of the word.
+        """
         chunks = [c.decode() for c in hash_chunks(word)]
-        done: list[tuple[str, list[int]]] = []
-        for chunk, ids in zip(chunks, self._plain(chunks)):
-            while done:
-                before, its_ids = done[-1]
-                together = self._plain([before + chunk])[0]
-                if together == its_ids + ids:
-                    break
-                # A token crosses the cut: both become one chunk, which then has to agree with the one before it.
-                done.pop()
-                chunk, ids = before + chunk, together
-            done.append((chunk, ids))
-        return [i for _, ids in done for i in ids]
+        ids = self._plain(chunks)
+        open_joins = [True] * (len(chunks) - 1)
+        while any(open_joins):
+            tried = [i for i, is_open in enumerate(open_joins) if is_open]
+            pairs = self._plain([chunks[i] + chunks[i + 1] for i in tried])
+            crossed = {i for i, pair in zip(tried, pairs) if pair != ids[i] + ids[i + 1]}
+            runs: list[list[int]] = []
+            for i in range(len(chunks)):
+                if i and i - 1 in crossed:
+                    runs[-1].append(i)
+                else:
+                    runs.append([i])
+            joined = iter(self._plain(["".join(chunks[i] for i in run) for run in runs if len(run) > 1]))
+            ids = [next(joined) if len(run) > 1 else ids[run[0]] for run in runs]
+            chunks = ["".join(chunks[i] for i in run) for run in runs]
+            open_joins = [len(a) > 1 or len(b) > 1 for a, b in zip(runs, runs[1:])]
+        return [i for part in ids for i in part]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and how many each has."""
-        found = words(data, offsets)
-        hashes = span_hashes(prefix_hashes(data), found.starts, found.ends)
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        found = words(data, offsets, breaks=_letter_ends(data), lower=False)
+        coded = pa.array(found.hashes).dictionary_encode()
+        keys, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if self.used > KEPT_IDS:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.number]
-        if new:
+        numbers = np.fromiter(map(self.number.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            example = np.empty(len(keys), np.int64)
+            example[which] = np.arange(len(which))
             raw = data.tobytes()
-            spans = [raw[found.starts[example[i]] : found.ends[example[i]]] for i in new]
-            short = iter(self._plain([s.decode() for s in spans if len(s) <= LONG]))
-            self._keep([keys[i] for i in new], [next(short) if len(s) <= LONG else self.encode_long(s) for s in spans])
-        numbers = np.fromiter((self.number[key] for key in keys), np.int64, len(keys))[which]
+            spans = [raw[a:b] for a, b in zip(found.starts[example[new]].tolist(), found.ends[example[new]].tolist())]
+            alone = np.fromiter((len(s) > LONG or _ODD in s for s in spans), bool, len(spans))
+            numbers[new[~alone]] = self._keep(*self._together([s.decode() for s, odd in zip(spans, alone) if not odd]))
+            for i in np.flatnonzero(alone).tolist():
+                ids = self.encode_long(spans[i]) if len(spans[i]) > LONG else self._plain([spans[i].decode()])[0]
+                numbers[new[i]] = self._keep(np.array(ids, np.int32), np.array([len(ids)]))[0]
+            self.number.update(zip((keys[i] for i in new.tolist()), numbers[new].tolist()))
+        numbers = numbers[which]
         counts = self.counts[numbers]
         total = np.r_[0, np.cumsum(counts)]
         return self.ids[ragged_ranges(self.starts[numbers], counts)], np.diff(total[found.first])
 
-    def _keep(self, keys: list[int], encoded: list[list[int]]) -> None:
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(counts.sum()))
+    def _keep(self, flat: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Store the ids of some chunks and return the chunks' numbers."""
         while self.used + len(flat) > len(self.ids):
             self.ids = np.r_[self.ids, np.empty_like(self.ids)]
         self.ids[self.used : self.used + len(flat)] = flat
-        self.number.update(zip(keys, range(len(self.counts), len(self.counts) + len(keys))))
         self.starts = np.r_[self.starts, self.used + np.cumsum(counts) - counts]
         self.counts = np.r_[self.counts, counts]
         self.used += len(flat)
+        return np.arange(len(self.counts) - len(counts), len(self.counts))
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row of ``docs``, without the tokens that mark a text's ends.
 
-    The file ``tokenizer_path`` must exist on all executors and hold a tokenizer that drops white space. Texts are
-    encoded whole. A null or empty text has no ids. Rows keep their id, null or repeated; other columns are ignored.
+    The file ``tokenizer_path`` must exist on all executors and hold a tokenizer that drops white space and
+    parts letters from marks. Texts are encoded whole. A null or empty text has no ids. Rows keep their id, null or repeated; other columns are ignored.
     An empty table gives an empty result.
     """
 
