@@ -133,8 +133,9 @@ def manifest(leaves: DataFrame) -> DataFrame:
     ``leaves`` has ``doc_id``, ``lang`` and ``leaf``; further columns stay. There is one tree for each ``lang``, NULL being
     one of them, with the leaves in the order of their ids; rows with equal or missing ids are ordered by digest. The
     languages' roots, in bytewise order with NULL first, are the leaves of the tree that ends in ``root``.
-    An empty table gives an empty result.
+    Columns with the new names are replaced. An empty table gives an empty result.
     """
+    leaves = leaves.drop("subroot", "root", "before", "after")
     stored = written(leaves.select(F.struct("*").alias("row"), F.col("lang").alias("tree"), "doc_id", F.col("leaf").alias("digest")), "leaves")
     ordered = numbered(stored.repartitionByRange("tree", "doc_id", "digest"), ["tree"], ["doc_id", "digest"])
     levels = stored_levels(written(ordered.drop("doc_id"), "leaves"))

@@ -98,9 +98,10 @@ def pack_lengths(histogram: dict[int, int], size: int) -> np.ndarray:
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, so that those of a sequence follow each other without a gap.
 
-    ``length`` is the number of tokens of a piece, 1 to ``size``. All other columns stay as they are. Only the
-    histogram of lengths, at most ``size`` rows, is brought to the driver. An empty table gives an empty result.
+    ``length`` is the number of tokens of a piece, 1 to ``size``. All other columns stay as they are, but for those with the new
+    names, which are replaced. Only the histogram of lengths, at most ``size`` rows, is brought to the driver. An empty table gives an empty result.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     ranked = numbered(pieces, ["length"], [], "offset").drop("size")
     histogram = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     runs = pack_lengths(histogram, size)
