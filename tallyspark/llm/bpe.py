@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole corpora, with the encodings of repeated chunks reused.
 
-Texts are cut into chunks at white space and between letters and marks, and words of over ``LONG`` bytes also
+Texts are cut into chunks at white space and between letters and marks, and words of over ``LONG`` characters also
 where a rolling hash of the last bytes says so. Cuts depend on the content alone, so documents that share text share chunks. A task
 encodes each distinct chunk once, keeps the result under the chunk's hash, and puts texts together from these.
 
@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tallyspark.llm.arrowtext import few_rows, give_back_memory, list_array, prefix_hashes, ragged_ranges, span_hashes, text_slices, words
 from tallyspark.sources.tables import read_table
 
-#: Bytes above which a word is cut, the bytes that decide on a cut, and the mean distance between cuts as a power of 2.
+#: Characters above which a word is cut, the bytes that decide on a cut, and the mean distance between cuts as a power of 2.
 LONG, SEEN, CUT_BITS = 96, 16, 6
 #: Token ids that a task keeps for reuse; beyond, it starts anew.
 KEPT_IDS = 2 << 20
@@ -35,7 +35,6 @@ MARKS = b"0123456789!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
 #: A character that texts hardly ever hold and that has a token of its own; it goes between chunks encoded at once.
 BETWEEN = "\x01"
 
-_ODD = BETWEEN.encode()
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[[*range(65, 91), *range(97, 123)]] = 1
 _KINDS[list(MARKS)] = 2
@@ -72,6 +71,10 @@ class ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.between = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -83,14 +86,19 @@ class ChunkEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _together(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``chunks``, joined, and how many each has. Many chunks are encoded as one text, which takes half the time."""
+        """The ids of all ``chunks``, joined, and how many each has. Many chunks are encoded as one text, which takes a third of the time."""
         flat, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for at in range(0, len(chunks), 2048):
-            text = f" {BETWEEN} ".join(chunks[at : at + 2048])
-            ids = np.array(self._plain([text])[0], np.int32)
-            ends = np.flatnonzero(ids == self.between[0])
-            flat.append(np.delete(ids, ends))
-            counts.append(np.diff(np.r_[-1, ends, len(ids)]) - 1)
+            some = chunks[at : at + 2048]
+            ids = np.array(self._plain([" ".join(some)])[0], np.int32)
+            lasts = np.flatnonzero(self.ends_word[ids])
+            # A chunk of letters has one last token or more, so with as many as chunks each has one.
+            if len(lasts) != len(some) or not all(map(str.isalpha, some)):
+                ids = np.array(self._plain([f" {BETWEEN} ".join(some)])[0], np.int32)
+                ends = np.flatnonzero(ids == self.between[0])
+                ids, lasts = np.delete(ids, ends), np.r_[ends, len(ids)] - np.arange(len(some)) - 1
+            flat.append(ids)
+            counts.append(np.diff(lasts, prepend=-1))
         return np.concatenate(flat), np.concatenate(counts)
 
     def encode_long(self, word: bytes) -> list[int]:
@@ -122,7 +130,7 @@ class ChunkEncoder:
         """The ids of all texts, joined, and how many each has."""
         found = words(data, offsets, breaks=_letter_ends(data), lower=False)
         coded = pa.array(found.hashes).dictionary_encode()
-        keys, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        keys, which = coded.dictionary.to_numpy().tolist(), coded.indices.to_numpy()
         if self.used > KEPT_IDS:
             self._forget()
         numbers = np.fromiter(map(self.number.get, keys, repeat(-1)), np.int64, len(keys))
@@ -132,10 +140,14 @@ class ChunkEncoder:
             example[which] = np.arange(len(which))
             raw = data.tobytes()
             spans = [raw[a:b] for a, b in zip(found.starts[example[new]].tolist(), found.ends[example[new]].tolist())]
-            alone = np.fromiter((len(s) > LONG or _ODD in s for s in spans), bool, len(spans))
-            numbers[new[~alone]] = self._keep(*self._together([s.decode() for s, odd in zip(spans, alone) if not odd]))
-            for i in np.flatnonzero(alone).tolist():
-                ids = self.encode_long(spans[i]) if len(spans[i]) > LONG else self._plain([spans[i].decode()])[0]
+            kinds: tuple[list[int], ...] = [], [], []
+            texts = [s.decode() for s in spans]
+            for i, text in enumerate(texts):
+                kinds[2 if len(text) > LONG or BETWEEN in text else 1 - text.isalpha()].append(i)
+            for some in kinds[:2]:
+                numbers[new[some]] = self._keep(*self._together([texts[i] for i in some]))
+            for i in kinds[2]:
+                ids = self.encode_long(spans[i]) if BETWEEN not in texts[i] else self._plain([texts[i]])[0]
                 numbers[new[i]] = self._keep(np.array(ids, np.int32), np.array([len(ids)]))[0]
             self.number.update(zip((keys[i] for i in new.tolist()), numbers[new].tolist()))
         numbers = numbers[which]
