@@ -1,7 +1,7 @@
 """Every analysis as a job of ``(spark, data_dir)``.
 
 ``data_dir`` is a folder holding the input tables as ``<name>.parquet``
-(``daily_cases``, ``daily_vaccinations``, ``vaccination_reports``, ``matches``, ``deliveries``). Each
+(``daily_cases``, ``daily_vaccinations``, ``vaccination_reports``, ``rollup_members``, ``matches``, ``deliveries``, ``side_renames``). Each
 job reads what it needs and returns a lazy DataFrame; nothing runs until the
 caller acts on it. Jobs that write tables or keep streaming state put them
 in a fresh folder under ``spark.checkpoint.dir`` (see ``tallyspark.session``).
@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import cricket, epidemic
+from tallyspark.plans import countries, cricket, epidemic, ratings, scorecards, sides
 from tallyspark.session import run_dir
+from tallyspark.sources.stored import stored
 from tallyspark.sources.tables import read_table, table_path
 from tallyspark.streaming.innings import read_innings_totals, start_innings_totals
 from tallyspark.streaming.latest_reports import read_latest_reports, start_latest_reports
@@ -523,3 +524,102 @@ def test_positivity_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def runs_by_innings_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, wickets and scoring rate in the opening, middle and final overs, per season."""
     return cricket.runs_by_innings_phase(_matches(spark, data_dir), _deliveries(spark, data_dir))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches and wins for each pair of sides, renamed sides counted as one."""
+    return sides.head_to_head(_matches(spark, data_dir), read_table(spark, data_dir, "side_renames"))
+
+
+def side_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sides by a strength that allows for the strength of their opponents."""
+    return sides.side_strengths(_matches(spark, data_dir), read_table(spark, data_dir, "side_renames"))
+
+
+def batting_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batting card of every innings."""
+    return scorecards.batting_scorecards(_deliveries(spark, data_dir))
+
+
+def batting_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career batting record of every player."""
+    return scorecards.batting_averages(_deliveries(spark, data_dir))
+
+
+def batsman_against_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each batsman fared against each bowler."""
+    return scorecards.batsman_against_bowler(_deliveries(spark, data_dir))
+
+
+def chase_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often chases were won, by overs bowled, wickets lost and runs needed."""
+    return scorecards.chase_win_rates(_matches(spark, data_dir), _deliveries(spark, data_dir))
+
+
+def match_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded results beside those that follow from the balls."""
+    return scorecards.match_result_audit(_matches(spark, data_dir), _deliveries(spark, data_dir))
+
+
+def clean_balls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each ball once, with its match and the score before it, to ``out_dir/typed``; balls without a match go to ``out_dir/quarantine``."""
+    clean, unmatched = scorecards.clean_balls(
+        _matches(spark, data_dir), _deliveries(spark, data_dir), read_table(spark, data_dir, "side_renames")
+    )
+    return _write_typed(clean, unmatched, out_dir or run_dir(spark, "clean_balls"))
+
+
+def _vaccination_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "vaccination_reports")
+
+
+def country_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per country and day to ``out_dir/typed``; reports with counts that are no numbers go to ``out_dir/quarantine``.
+
+    The matched reports are stored first, so that both tables come from one pass over the inputs.
+    """
+    matched = stored(countries.matched_reports(_cases(spark, data_dir), _vaccination_reports(spark, data_dir)), "country_days")
+    return _write_typed(countries.country_days(matched), countries.unconvertible_reports(matched), out_dir or run_dir(spark, "country_days"))
+
+
+def vaccination_coverage_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last known share of vaccinated people per country."""
+    return countries.vaccination_coverage_latest(_cases(spark, data_dir), _vaccination_reports(spark, data_dir))
+
+
+def fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per case by how much of the population was vaccinated."""
+    matched = countries.matched_reports(_cases(spark, data_dir), _vaccination_reports(spark, data_dir))
+    return countries.fatality_by_coverage(countries.country_days(matched))
+
+
+def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the World and the continents against the sums of their members."""
+    return countries.rollup_reconciliation(_cases(spark, data_dir), read_table(spark, data_dir, "rollup_members"))
+
+
+def case_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The epidemic waves of every country."""
+    return countries.case_waves(_cases(spark, data_dir))
+
+
+def death_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many days deaths trail cases, per country."""
+    return countries.death_delays(_cases(spark, data_dir))
+
+
+def case_report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every published version of the daily figures to ``out_dir/history``; ``countries.known_at`` reads it as of a moment."""
+    path = f"{out_dir or run_dir(spark, 'case_report_history')}/history"
+    countries.case_report_history(_cases(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's new cases for the next 14 days, and the same method's forecast of the last 14."""
+    return countries.case_forecast(_cases(spark, data_dir))
+
+
+def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batsmen and bowlers by runs per 100 balls against average opponents."""
+    return ratings.player_ratings(_deliveries(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The four input tables: their declared schemas and how to read them.
+"""The input tables: their declared schemas and how to read them.
 
 Parquet files describe themselves, so ``read_table`` keeps every column the
 file has (analyses such as the null profile and the plain scan must pass
@@ -90,12 +90,20 @@ DELIVERIES = _schema(
 # The vaccination feed with the time at which each report was published.
 VACCINATION_REPORTS = T.StructType([*DAILY_VACCINATIONS.fields, T.StructField("reported_at", T.TimestampType(), True)])
 
+# One country that belongs to a roll-up (the World or a continent).
+ROLLUP_MEMBERS = _schema(("rollup", _S), ("location", _S))
+
+# One renaming of a side.
+SIDE_RENAMES = _schema(("old_name", _S), ("new_name", _S), ("first_season", _L))
+
 SCHEMAS: dict[str, T.StructType] = {
     "daily_cases": DAILY_CASES,
     "daily_vaccinations": DAILY_VACCINATIONS,
     "vaccination_reports": VACCINATION_REPORTS,
+    "rollup_members": ROLLUP_MEMBERS,
     "matches": MATCHES,
     "deliveries": DELIVERIES,
+    "side_renames": SIDE_RENAMES,
 }
 
 

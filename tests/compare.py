@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("daily_cases", "daily_vaccinations", "vaccination_reports", "matches", "deliveries")
+TABLES = ("daily_cases", "daily_vaccinations", "vaccination_reports", "rollup_members", "matches", "deliveries", "side_renames")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,13 +10,15 @@ import re
 import pytest
 
 from tallyspark import jobs
+from tallyspark.__main__ import job_names
 from tallyspark.plans import cricket, epidemic
 from tallyspark.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 # Jobs that write files or run streams before returning; their plans are a scan of what they wrote.
-WRITING = {"daily_cases_typed", "daily_vaccinations_typed", "daily_cases_latest_stream", "innings_totals_stream"}
+WRITING = {"daily_cases_typed", "daily_vaccinations_typed", "daily_cases_latest_stream", "innings_totals_stream", "clean_balls",
+           "country_days", "case_report_history", "side_strengths"}
 
 
 def plan_of(df) -> str:
@@ -36,13 +38,7 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
-def _public_jobs():
-    skip = {"read_table", "table_path", "run_dir", "read_innings_totals", "start_innings_totals", "read_latest_reports",
-            "start_latest_reports", "DataFrame", "SparkSession"}
-    return sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)) and n not in skip)
-
-
-@pytest.mark.parametrize("name", [n for n in _public_jobs() if n not in WRITING])
+@pytest.mark.parametrize("name", [n for n in job_names() if n not in WRITING])
 def test_no_job_evaluates_python(spark, data_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir))
     assert not [n for n in PYTHON_NODES if n in plan]
@@ -127,7 +123,7 @@ def test_null_profile_is_one_pass(spark, data_dir):
     assert len(scans(plan)) == 1
 
 
-@pytest.mark.parametrize("name", [n for n in _public_jobs() if n not in WRITING])
+@pytest.mark.parametrize("name", [n for n in job_names() if n not in WRITING])
 def test_no_job_pairs_rows_without_a_key(spark, data_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

@@ -11,7 +11,8 @@ from __future__ import annotations
 import pytest
 
 from tallyspark import jobs
-from tallyspark.plans import cricket, epidemic
+from tallyspark.__main__ import job_names
+from tallyspark.plans import countries, cricket, epidemic, scorecards, sides
 from tests.compare import assert_ordered, assert_same_multiset, duckdb_over, spark_rows, sql_rows
 
 # name -> order keys as (column, descending); None when the order is open.
@@ -100,6 +101,20 @@ ORDERED: dict[str, list[tuple[str, bool]] | None] = {
     "report_revisions": None,
     "test_positivity_weekly": None,
     "runs_by_innings_phase": [("season", False)],
+    "head_to_head": None,
+    "batting_scorecards": None,
+    "batting_averages": [("average", True), ("player", False)],
+    "batsman_against_bowler": None,
+    "chase_win_rates": None,
+    "match_result_audit": None,
+    "clean_balls": None,
+    "country_days": None,
+    "vaccination_coverage_latest": [("coverage_pct", True), ("location", False)],
+    "fatality_by_coverage": [("coverage_from", False)],
+    "rollup_reconciliation": None,
+    "case_waves": None,
+    "death_delays": None,
+    "case_report_history": None,
 }
 
 # Streaming jobs end in the same table as their batch counterparts.
@@ -108,7 +123,7 @@ SAME_AS = {"daily_cases_latest_stream": "daily_cases_latest", "innings_totals_st
 
 def sql_for(name: str) -> str:
     const = f"{SAME_AS.get(name, name).upper()}_SQL"
-    for module in (epidemic, cricket):
+    for module in (epidemic, cricket, countries, scorecards, sides):
         if hasattr(module, const):
             return getattr(module, const)
     raise KeyError(const)
@@ -134,8 +149,8 @@ def test_job_matches_sql(spark, sample, name):
 
 
 def test_every_job_is_checked():
-    public = {n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))}
-    public -= {"DataFrame", "SparkSession", "read_table", "table_path", "run_dir", "read_innings_totals",
-               "start_innings_totals", "read_latest_reports", "start_latest_reports"}
-    approximate = {"approx_batsmen_per_season", "approx_innings_runs_median"}
-    assert public - approximate == set(ORDERED)
+    # The others are compared with exact answers in tests of their own.
+    without_statement = {
+        "approx_batsmen_per_season", "approx_innings_runs_median", "side_strengths", "player_ratings", "case_forecast",
+    }
+    assert set(job_names()) - without_statement == set(ORDERED)
