@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import written
 
+#: Links that one task takes to settle a graph, about 100 MB.
+AT_ONCE = 1 << 21
+
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every id in the links ``a[i] - b[i]``, and the smallest id that each can reach."""
@@ -46,17 +49,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends make no difference, except that an id linked only to itself may be left out. Without links the
     result is empty.
 
-    Tasks first replace the links they hold by a spanning forest, which settles small graphs at once. Then every
-    round points each id, and the ids around it, at the smallest id around it. The number of rounds grows with
-    the logarithm of the longest path. No task and no driver holds a component.
+    Tasks first replace the links they hold by a spanning forest. What then fits in one task is settled there at once. Of a
+    larger graph, every round points each id, and the ids around it, at the smallest id around it. The number of rounds
+    grows with the logarithm of the longest path. No task holds more than ``AT_ONCE`` links, and the driver none.
     """
-    links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
-    links = _spanning(links)
-    while not _settled(links):
+    links = _spanning(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b"))
+    while links.count() > AT_ONCE and not _settled(links):
         ends = links.union(links.select("b", "a"))
         lowest = ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         around = ends.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = _spanning(around.union(lowest).where("a <> b"))
+    if links.count() <= AT_ONCE:
+        links = written(links.coalesce(1).mapInArrow(_contract, "a long, b long"), "components")
     return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
         links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     )

@@ -97,6 +97,19 @@ def _sets_of(wanted):
     return sets
 
 
+def _keys_of(wanted):
+    """The keys among each row's ``low`` hashes that the broadcast filter ``wanted`` lets pass."""
+
+    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = batch["low"]
+            rows, values = np.repeat(np.arange(len(batch)), low.value_lengths().to_numpy()), low.flatten().to_numpy()
+            ok = may_hold(wanted.value, values)
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(rows[ok])), pa.array(values[ok])], names=["id", "key"])
+
+    return keys
+
+
 class SignatureTrees:
     """One tree for each group of rows; level 0 holds the rows, and each level above joins ``FAN_OUT`` nodes of a group."""
 
@@ -218,9 +231,10 @@ def _components(docs: DataFrame) -> DataFrame:
         .dropDuplicates([*digests, "row_key"])
         .select(F.col("row_key").alias("id"), "n_shingles", "bits", "low")
     )
-    low = sets_once.select("id", F.explode("low").alias("key"))
-    common = low.groupBy("key").count().where(F.col("count") > COMMON).select("key")
-    commons = low.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common"))
+    common = sets_once.select(F.explode("low").alias("key")).groupBy("key").count().where(F.col("count") > COMMON).select("key")
+    common = written(common, "ngram_join")
+    maybe = sets_once.select("id", "low").mapInArrow(_keys_of(key_filter(common)), "id long, key long")
+    commons = maybe.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common"))
     # All but short sets need only their first keys: with 0.75 n n-grams in common, one is among the first n / 4 + 1.
     needed = F.least(F.lit(KEYS), (F.col("n_shingles") / 4).cast("int") + 1)
     first, rare = F.slice("low", F.lit(1), needed), F.array_except("low", "common")
