@@ -130,9 +130,14 @@ def contaminations(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that hold no passage of ``benchmark``; rows without an id stay."""
-    found = written(contaminations(docs, benchmark).select(F.col("doc_id").alias("__found_id")).distinct(), "decontamination")
-    return docs.join(found, F.col("doc_id").cast("long") == F.col("__found_id"), "left_anti")
+    """The rows of ``docs``, with all their columns, whose text holds no passage of ``benchmark``.
+
+    Rows are told apart by their texts, so it makes no difference whether an id is missing or stands for several texts.
+    """
+    text_key = F.xxhash64(F.col("text").cast("string"))
+    found = contaminations(docs.select(text_key.alias("doc_id"), "text"), benchmark)
+    found_key = "found_" + max(docs.columns, key=len)  # longer than any name in ``docs``
+    return docs.join(written(found.select(F.col("doc_id").alias(found_key)).distinct(), "decontamination"), text_key == F.col(found_key), "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

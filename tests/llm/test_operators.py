@@ -137,6 +137,14 @@ def test_benchmark_passages_are_found_with_changed_words(spark):
     assert left.columns == documents(spark, []).columns and left.count() == len(inside) - 2
 
 
+def test_contaminated_rows_go_whatever_their_ids(spark):
+    item, clean = prose(40, 30), prose(41, 30)
+    rows = [(None, item), (1, item), (1, clean), (None, clean), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = decontamination.without_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([(1, clean), (None, clean), (2, None)], key=str)
+
+
 def test_encoding_equals_the_tokenizer(spark):
     path = bpe.word_tokenizer_path()
     chance = random.Random(6)
