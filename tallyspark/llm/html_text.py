@@ -6,14 +6,16 @@ articles share is still text. Elements whose tag or class says that they aren't
 or ``class="ad"``, go on every page, since a menu may differ from page to page.
 
 The article is every ``article`` or ``main`` element, or one with such a role, that is in no other; without one it is
-the whole body. Inside it, a class counts only if its whole name says so, since ``entry-header`` or ``social-history``
-may well hold text, and an id never counts.
+the whole body. Inside it, a class counts only if its whole name says so, such as ``comments-area``, since ``entry-header``
+or ``social-history`` may well hold text. So does the id of a container. An ``article`` with such a name, often a
+reader's comment, is none.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +31,11 @@ from tallyspark.sources.tables import read_table
 #: An element is part of a template if it is on at least this many pages of a host, and on this share of them.
 PAGES, SHARE = 5, 0.1
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A quote begins a value only after ``=``. Nothing is tried twice, so the time grows with the length of the page.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(>|\Z)", re.S
+)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup.
@@ -40,8 +46,12 @@ _NO_CONTENT_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
     "header menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
 )
-#: Inside an article, these can also name its heading, a note to the reader or a remark in code.
-_NO_CONTENT_IN_MAIN = _NO_CONTENT_WORDS - {"header", "notice", "notices", "comment", "disclaimer"}
+#: Words that go with one of those in a name without changing what it says, as in ``comments-area``.
+_CONTAINER_WORDS = frozenset("area bar block body box container content form inner item items level list outer panel section thread widget widgets wrap wrapper".split())
+#: Inside an article, a header holds its heading.
+_NO_CONTENT_IN_MAIN = _NO_CONTENT_WORDS - {"header"}
+#: Elements whose id may name what they hold. The ids of headings and paragraphs are made from their text.
+_NAMED_BY_ID = frozenset("div section ul ol dl table".split())
 _MAIN_ROLES = frozenset(["main", "article"])
 #: A start tag of these ends an open element of the tags after it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -55,26 +65,42 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = "", inside_main: bool = False):
         found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-        if inside_main:
-            named = any(set(re.split(r"[_-]+", name)) <= _NO_CONTENT_IN_MAIN for name in found.get("class", "").split())
-        else:
-            named = bool(found) and not _NO_CONTENT_WORDS.isdisjoint(re.split(r"[\s_-]+", f"{found.get('class', '')} {found.get('id', '')}"))
         self.tag = tag
         self.parts: list[str | Element] = []
-        self.main = tag in _MAIN_ROLES or found.get("role") in _MAIN_ROLES
+        main = tag in _MAIN_ROLES or found.get("role") in _MAIN_ROLES
+        if inside_main or main:
+            names = found.get("class", "").split() + ([found.get("id", "")] if tag in _NAMED_BY_ID else [])
+            named = tag != "main" and any(_names_no_content(name) for name in names)
+        else:
+            named = bool(found) and not _NO_CONTENT_WORDS.isdisjoint(re.split(r"[\s_-]+", f"{found.get('class', '')} {found.get('id', '')}"))
+        self.main = main and not named
         self.dropped = (
-            tag in _NO_CONTENT
+            named
+            or tag in _NO_CONTENT
             or (tag == "header" and not inside_main)
-            or (not self.main and named)
             or "hidden" in found
             or found.get("aria-hidden") == "true"
         )
 
 
+def _names_no_content(name: str) -> bool:
+    """Whether a whole name says that an element inside an article is no part of it."""
+    found = set(re.split(r"[_-]+", name))
+    return not found.isdisjoint(_NO_CONTENT_IN_MAIN) and found <= _NO_CONTENT_IN_MAIN | _CONTAINER_WORDS
+
+
 def parse(page: str) -> Element:
     """The tree of a page. Tags that were left open or closed wrongly are put right as far as text needs it."""
     root = Element("body")
     open_elements, at, mains = [root], 0, 0
+    open_tags: Counter[str] = Counter()  # to look for an open element only if there is one
+
+    def close(depth: int) -> int:
+        closed = open_elements[depth:]
+        del open_elements[depth:]
+        open_tags.subtract(e.tag for e in closed)
+        return sum(e.main for e in closed)
+
     while at < len(page):
         token = _TOKEN.search(page, at)
         text = page[at : token.start() if token else len(page)]
@@ -83,22 +109,18 @@ def parse(page: str) -> Element:
         if not token:
             break
         at = token.end()
-        if not token[2]:
+        if not token[2] or not token[4]:  # no element, or a tag that the page's end cuts off
             continue
         tag = token[2].lower()
         if token[1]:
             # Close the innermost open element of this name; an end tag of none is ignored.
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth].tag == tag:
-                    mains -= sum(e.main for e in open_elements[depth:])
-                    del open_elements[depth:]
-                    break
+            if open_tags[tag] > 0:
+                mains -= close(next(d for d in range(len(open_elements) - 1, 0, -1) if open_elements[d].tag == tag))
             continue
         ended = {"p"} if tag in _BLOCKS_THAT_END_P else _ENDS.get(tag, ())
-        for depth in range(len(open_elements) - 1, 0, -1):
+        for depth in range(len(open_elements) - 1 if any(open_tags[t] > 0 for t in ended) else 0, 0, -1):
             if open_elements[depth].tag in ended:
-                mains -= sum(e.main for e in open_elements[depth:])
-                del open_elements[depth:]
+                mains -= close(depth)
                 break
             if open_elements[depth].tag not in _INLINE:
                 break
@@ -109,6 +131,7 @@ def parse(page: str) -> Element:
             element.dropped, at = True, end.end() if end else len(page)
         elif tag not in _VOID and not token[3].endswith("/"):
             open_elements.append(element)
+            open_tags[tag] += 1
             mains += element.main
     return root
 

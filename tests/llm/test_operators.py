@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -256,11 +257,29 @@ def test_main_text_of_a_page_and_of_a_site_with_a_template(spark):
 def test_all_articles_keep_sections_whose_names_only_sound_like_no_content():
     page = (
         "<div id='menu'>Menu</div><article><div class='entry-header'><h1>A</h1></div><section id='social-history'>b</section>"
-        "<div class='social-share'>Share</div><div class='box ad'>buy</div></article><article><p class='notice'>c</p></article>"
+        "<div class='social-share'>Share</div><div class='box ad'>buy</div></article><article><p id='notice'>c</p></article>"
     )
     assert html_text.main_text(html_text.parse(page)) == "A b c"
 
 
+def test_comments_notices_and_sidebars_inside_an_article_go():
+    page = (
+        "<main><p>a</p><div id='comments' class='comments-area'><article class='comment'>first!</article></div>"
+        "<div class='notice'>We moved</div><div class='sidebar-widget'>w</div><h2 id='comments'>b</h2><ol class='comment-list'><li>second</ol>c</main>"
+    )
+    assert html_text.main_text(html_text.parse(page)) == "a b c"
+    assert html_text.main_text(html_text.parse("<article>text</article><article class='comment'>third</article>")) == "text"
+
+
+def test_odd_quotes_and_tags_without_an_end_cost_no_text_and_little_time():
+    assert html_text.main_text(html_text.parse("<p title=it's>one</p><p>two</p><p>don't three</p>")) == "one two don't three"
+    assert html_text.main_text(html_text.parse("<p title='a > b' alt=\"it's\">1</p> 2 < 3 <b")) == "1 2 < 3"
+    began = time.process_time()
+    for part in ("<b>x", "<div>x", "<p>x</i>", "<p a='", "<p ", "<![CDATA[", "<a b=\"", "<li><b>x"):
+        html_text.main_text(html_text.parse(part * (200_000 // len(part))))
+    assert time.process_time() - began < 8
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 16))
