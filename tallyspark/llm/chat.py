@@ -31,9 +31,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+#: Letters of scripts that put no spaces between words.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+
+
 def count_tokens(text: Column) -> Column:
-    """An estimate for the number of tokens: words and single signs."""
-    return F.regexp_count(text, F.lit(r"(?U)\w+|[^\w\s]"))
+    """An estimate for the number of tokens: words, at most 12 letters of a longer one, and single signs.
+
+    Where words aren't parted by spaces, each letter counts.
+    """
+    return F.regexp_count(text, F.lit(rf"(?U)[{_UNSPACED}]|[\w&&[^{_UNSPACED}]]{{1,12}}|[^\w\s]"))
 
 
 def _written(turn: Column) -> Column:

@@ -14,6 +14,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -245,6 +246,14 @@ def test_loss_differences_equal_those_of_plain_counts(spark, monkeypatch, known)
     assert got[7]["difference"] < 0 < got[9]["difference"]
 
 
+def test_windows_keep_to_their_budget_in_every_script(spark):
+    turns = [(1, i, "user" if i % 2 else "assistant", said * 300) for i, said in enumerate(["漢字", "ไทย", "x", "two words ", "가", "かな"] * 6)]
+    windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 2048, 512).collect()
+    assert len(windows) > 4 and max(len(re.findall("[漢字ไทยかな]", r["text"])) for r in windows) <= 2048
+    counts = spark.createDataFrame([("漢字 ab, c1 " + "d" * 25,), ("",), (None,)], "text string").select(chat.count_tokens(F.col("text"))).collect()
+    assert [r[0] for r in counts] == [8, 0, None]
+
+
 def test_main_text_of_a_page_and_of_a_site_with_a_template(spark):
     page = "<html><nav>Menu</nav><article><h1>A &amp;\n b</h1><p><b>C</b>d<br>e<p>f</article><div class='ad'>buy</div>"
     assert html_text.main_text(html_text.parse(page)) == "A & b Cd e f"
