@@ -24,10 +24,10 @@ def numbered(df: DataFrame, by: list[str], order: list[str], name: str = "positi
 
     The two are in new last columns, ``name`` and ``total``.
 
-    Rows keep the order of their partitions and are sorted by ``order`` within each, so ``df`` has to be partitioned by ranges
-    of ``by`` and ``order`` for a sorted whole. No task sees more than its own
-    rows: each counts them by itself, and a row's place is the sum of the counts before its partition and its place there.
-    NULLs in ``by`` are equal. The rows are stored once, so that places don't change when a task runs again.
+    Rows keep the order of their partitions and are sorted by ``order`` within each, so ``df`` has to be partitioned by
+    ranges of ``by`` and ``order`` for a sorted whole. No task sees more than its own rows: each counts them by itself,
+    and a row's place is the sum of the counts before its partition and its place there. NULLs in ``by`` are equal. The
+    rows are stored once, so that places don't change when a task runs again.
     """
     keys = [f"key{i}" for i in range(len(by))]
     at = F.monotonically_increasing_id()
