@@ -299,9 +299,19 @@ def test_vector_links_equal_all_pairs(spark):
     u = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (u @ u.T >= 0.9).sum(1) - 1
     assert [got[i]["n_links"] for i in range(300)] == links.tolist()
+    lowest = np.arange(300)
+    for _ in range(300):  # every vector takes the smallest id around it until none changes
+        lowest = np.where(u @ u.T >= 0.9, lowest, 300).min(1)
+    assert [got[i]["component_id"] for i in range(300)] == lowest.tolist()
     assert all(got[i]["component_id"] == i and got[i]["kept"] for i in (300, 301, 302, 303))
 
 
+def test_vector_links_across_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "SHARD_ROWS", 100)
+    monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", 60)
+    test_vector_links_equal_all_pairs(spark)
+
+
 def test_graph_search_finds_what_a_comparison_with_all_rows_finds():
     rng = np.random.default_rng(8)
     x = vector_duplicates.unit(np.r_[rng.normal(size=(3000, 24)), rng.normal(size=(1, 24)) + 0.1 * rng.normal(size=(200, 24))]).astype(np.float32)
