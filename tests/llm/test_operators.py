@@ -221,16 +221,26 @@ def word_pairs(text):
     return list(zip([None, *words], words))
 
 
+@pytest.mark.parametrize("frequent", [True, False])
 @pytest.mark.parametrize("known", [lm_scoring.KNOWN_PAIRS, 20, 0])
-def test_loss_differences_equal_those_of_plain_counts(spark, monkeypatch, known):
+def test_loss_differences_equal_those_of_plain_counts(spark, monkeypatch, known, frequent):
     monkeypatch.setattr(lm_scoring, "KNOWN_PAIRS", known)
+    if not frequent:  # every word is in the class of rare ones
+        monkeypatch.setattr(lm_scoring, "frequent_words", lambda texts: np.empty(0, np.uint64))
     said, wanted = [*ODD, "abab, Abab " * 9, prose(3, 60), prose(3, 60)], ["abab " * 30, None, prose(4, 50)]
     counts = [[p for t in texts for p in word_pairs(t)] for texts in (wanted, [*said, *said[6:8]])]
-    size = len({w for _, w in counts[1]}) + lm_scoring.FIRST
-    vocabulary = {w for _, w in counts[1]} | {None}
-    counts = [[tuple(w if w in vocabulary else "?" for w in p) for p in some] for some in counts]
+    words = [[w for _, w in some] for some in counts]
+    vocabulary = set(words[1]) if frequent else set()
+    size = len(vocabulary) + lm_scoring.FIRST
+    rare = {w for some in words for w in some} - vocabulary
 
     def loss(some, pair):
+        own = [w for _, w in some]
+        within = (own.count(pair[1]) + 1) / (sum(w in rare for w in own) + len(rare)) if pair[1] in rare else 1
+        some, pair = ([tuple("?" if w in rare else w for w in p) for p in pairs] for pairs in (some, [pair]))
+        return class_loss(some, pair[0]) - np.log(within)
+
+    def class_loss(some, pair):
         single = (sum(w == pair[1] for _, w in some) + lm_scoring.PRIOR / size) / (len(some) + lm_scoring.PRIOR)
         return -np.log((some.count(pair) + lm_scoring.PRIOR * single) / (sum(v == pair[0] for v, _ in some) + lm_scoring.PRIOR))
 
