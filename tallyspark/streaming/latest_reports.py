@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.sources.tables import DAILY_CASES
 from tallyspark.streaming.kept_table import batch_writer, read_kept, write_snapshot
+from tallyspark.streaming.state import state_session
 
 KEYS = ["location", "date"]
 COLUMNS = DAILY_CASES.fieldNames()
@@ -46,7 +47,7 @@ def start_latest_reports(
     Files are taken in arrival order; ``files_per_batch`` caps a micro-batch.
     With ``available_now`` the query processes what is there and stops.
     """
-    reader = spark.readStream.schema(DAILY_CASES).option("pathGlobFilter", file_glob)
+    reader = state_session(spark).readStream.schema(DAILY_CASES).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (

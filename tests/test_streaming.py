@@ -139,3 +139,15 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, data_root, scratch,
     batch = {"daily_cases": jobs.daily_cases_latest, "deliveries": jobs.innings_totals}[table]
     want = batch(spark, f"{scratch}/tables")
     assert _rows(job(spark, f"{scratch}/tables").select(*want.columns)) == _rows(want)
+
+
+@pytest.mark.parametrize("start, table", [(start_latest_reports, "daily_cases"), (start_innings_totals, "deliveries")])
+def test_streams_keep_their_state_off_the_heap_whatever_the_session(spark, data_root, scratch, start, table):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    os.makedirs(f"{scratch}/source")
+    os.link(_split_in_file_order(f"{data_root}/odd/{table}.parquet", scratch, 1)[0], f"{scratch}/source/part.parquet")
+    _run(start, spark, f"{scratch}/source", f"{scratch}/work")
+    with open(f"{scratch}/work/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(store) == before
