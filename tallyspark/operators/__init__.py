@@ -1,6 +1,6 @@
 """Reusable DataFrame building blocks."""
 
-from tallyspark.operators.dedup import distinct_rows, latest_per_key
+from tallyspark.operators.dedup import distinct_rows, distinct_wide_rows, latest_per_key
 from tallyspark.operators.frequency import (
     counts_by,
     frequency,
@@ -23,6 +23,7 @@ __all__ = [
     "convert_or_quarantine",
     "counts_by",
     "distinct_rows",
+    "distinct_wide_rows",
     "frequency",
     "join_suffixed",
     "keep_largest",

@@ -30,3 +30,22 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     Planned as a partial aggregation on every column before the shuffle.
     """
     return df.distinct()
+
+
+#: Words of 64 bits in the bitmap by which ``distinct_wide_rows`` finds rows that may have copies.
+BITMAP_WORDS = 1 << 19
+
+
+def distinct_wide_rows(df: DataFrame) -> DataFrame:
+    """The same rows as ``distinct_rows``, for large tables of wide rows of which few have copies.
+
+    Only hashes of all rows are shuffled. Those that occur more than once are marked in a bitmap of 4 MB, whatever the
+    size of the table, and rows whose hash isn't marked stay where they are. All others, among them the few that share a
+    mark by chance, are compared in full. ``df`` is read three times, so it must give the same rows each time.
+    """
+    word, bit = f"_hash & {BITMAP_WORDS - 1}L", "CAST(shiftrightunsigned(_hash, 58) AS INT)"
+    hashes = df.select(F.xxhash64("*").alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    marks = hashes.where("_rows > 1").groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("_marks"))
+    rows = df.withColumn("_hash", F.xxhash64("*")).withColumn("_word", F.expr(word)).join(F.broadcast(marks), "_word", "left")
+    marked = F.expr(f"coalesce(shiftright(_marks, {bit}) & 1L, 0L) = 1L")
+    return rows.where(~marked).select(*df.columns).union(distinct_rows(rows.where(marked).select(*df.columns)))

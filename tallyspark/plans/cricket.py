@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import ISO_DATE, parse_date, year_of
 from tallyspark.functions.numbers import percent, ratio
 from tallyspark.functions.predicates import differs_keep_null, equals_or_false
-from tallyspark.operators.dedup import distinct_rows
+from tallyspark.operators.dedup import distinct_rows, distinct_wide_rows
 from tallyspark.operators.frequency import (
     counts_by,
     frequency,
@@ -160,7 +160,7 @@ MATCHES_DEDUP_SQL = "SELECT DISTINCT * FROM matches"
 
 def deliveries_dedup(deliveries: DataFrame) -> DataFrame:
     """Each distinct ball row once."""
-    return distinct_rows(deliveries)
+    return distinct_wide_rows(deliveries)
 
 
 DELIVERIES_DEDUP_SQL = "SELECT DISTINCT * FROM deliveries"
