@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import plain_name
-from tallyspark.operators.dedup import distinct_rows
+from tallyspark.operators.dedup import distinct_wide_rows
 from tallyspark.plans.cricket import BALL_KEY
 from tallyspark.sources.stored import stored
 
@@ -28,9 +28,10 @@ def player_ratings(deliveries: DataFrame) -> DataFrame:
     Balls are added up for each pair of players once. Each round then gives all bowlers the effects that fit the batsmen's best, and
     all batsmen those that fit the new bowlers' best; as both are exact, the sum of squares falls until it is least. Raising all
     batsmen and lowering all bowlers alike changes no expected run, so rounds alone settle this balance slowly. It is set
-    directly to where the squares of the effects are least. Rounds are stored; the driver sees only sums.
+    directly to where the squares of the effects are least. Rounds are stored; the driver sees only sums, so pairs and effects meet
+    in merge joins: a broadcast in each round would send all players through it again and again.
     """
-    balls = distinct_rows(deliveries.where("inning IN (1, 2) AND batsman IS NOT NULL").select(*BALL_KEY, "batsman", "bowler", "batsman_runs", "extras_type"))
+    balls = distinct_wide_rows(deliveries.where("inning IN (1, 2) AND batsman IS NOT NULL").select(*BALL_KEY, "batsman", "bowler", "batsman_runs", "extras_type"))
     pairs = stored(
         balls.where(~F.col("extras_type").eqNullSafe("wides"))
         .groupBy(plain_name("batsman").alias("batsman"), plain_name("bowler").alias("bowler"))
@@ -41,14 +42,14 @@ def player_ratings(deliveries: DataFrame) -> DataFrame:
 
     def best(player: str, other: str, effects: DataFrame) -> DataFrame:
         left_over = F.col("runs") - F.col("balls") * (F.col("effect") + total)
-        return pairs.join(effects, other).groupBy(player).agg((F.sum(left_over) / (F.sum("balls") + PRIOR_BALLS)).alias("effect"))
+        return pairs.join(effects.hint("merge"), other).groupBy(player).agg((F.sum(left_over) / (F.sum("balls") + PRIOR_BALLS)).alias("effect"))
 
     effects = {"batsman": pairs.select("batsman", F.lit(0.0).alias("effect")).distinct()}
     change = 1.0
     while change > ACCURACY:
         bowlers = best("bowler", "batsman", effects["batsman"])
         before = effects["batsman"].withColumnRenamed("effect", "before")
-        batsmen = best("batsman", "bowler", bowlers).join(before, "batsman")
+        batsmen = best("batsman", "bowler", bowlers).join(before.hint("merge"), "batsman")
         both = stored(
             batsmen.select(F.lit("batsman").alias("role"), F.col("batsman").alias("player"), "effect", "before").union(
                 bowlers.select(F.lit("bowler"), "bowler", "effect", F.lit(None))
@@ -63,7 +64,7 @@ def player_ratings(deliveries: DataFrame) -> DataFrame:
 
     def rated(role: str) -> DataFrame:
         raw = pairs.groupBy(role).agg(F.sum("balls").alias("balls"), (F.sum("runs") / F.sum("balls") * 100).alias("raw_rate"))
-        return raw.join(effects[role], role).select(
+        return raw.join(effects[role].hint("merge"), role).select(
             F.lit(role).alias("role"), F.col(role).alias("player"), "balls", "raw_rate", ((F.col("effect") + total) * 100).alias("rating")
         )
 
