@@ -14,7 +14,7 @@ from tallyspark.functions.dates import year_of
 from tallyspark.functions.numbers import percent, ratio
 from tallyspark.functions.predicates import equals_or_false
 from tallyspark.functions.text import plain_name
-from tallyspark.operators.dedup import distinct_rows
+from tallyspark.operators.dedup import distinct_rows, distinct_wide_rows
 from tallyspark.plans import sqltext as q
 from tallyspark.plans.cricket import BALL_KEY, BOWLER_DISMISSALS, ILLEGAL_BALL_EXTRAS
 from tallyspark.plans.sides import SIDES_SQL, named_sides, side_names
@@ -23,7 +23,7 @@ from tallyspark.plans.sides import SIDES_SQL, named_sides, side_names
 NOT_OUT = "retired hurt"
 
 def _balls(deliveries: DataFrame, *columns: str) -> DataFrame:
-    return distinct_rows(deliveries.select(*BALL_KEY, *columns))
+    return distinct_wide_rows(deliveries.select(*BALL_KEY, *columns))
 
 
 def _faced() -> Column:
@@ -44,33 +44,40 @@ def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     The order is that in which players are first named at either end; of two first named on one ball, the batsman
     comes first. ``dismissal_kind`` and ``bowler`` are those of the last ball that names the player as out, NULL if none does.
 
-    A ball gives one row for each player it names, and these are added up before they are shuffled.
+    A ball gives one row for each player at an end, and these are added up before they are shuffled: all sums are numbers, also
+    the place of a player's first ball, so they are kept by hash and nothing is sorted. The few balls that name someone
+    as out are looked at apart.
     """
-    facing, waiting, out = range(3)
+    facing, waiting = range(2)
     balls = _balls(deliveries, "batsman", "non_striker", "player_dismissed", "bowler", "batsman_runs", "extras_type", "non_boundary", "dismissal_kind")
     named = F.array(
         *(F.struct(plain_name(c).alias("player"), F.lit(role).alias("role"))
-          for c, role in (("batsman", facing), ("non_striker", waiting), ("player_dismissed", out)))
+          for c, role in (("batsman", facing), ("non_striker", waiting)))
     )
-    role, when = F.col("role"), F.struct("over", "ball")
-    faced = role == facing
+    faced = F.col("role") == facing
+    # An over has far fewer than 2 ** 20 balls; a missing number comes first.
+    over, ball = (F.coalesce(F.col(c) + 1, F.lit(0)) for c in ("over", "ball"))
     boundary = faced & (F.col("non_boundary") == 0)
     cards = (
         balls.select("*", F.inline(named))
         .where("player IS NOT NULL")
         .groupBy("id", "inning", "player")
         .agg(
-            F.min(F.when(role != out, F.struct("over", "ball", "role"))).alias("first_named"),
+            F.min(F.shiftleft(over, 21) + 2 * ball + F.col("role")).alias("first_named"),
             _sum(faced, "batsman_runs").alias("runs"),
             F.count_if(faced & _faced()).alias("balls_faced"),
             F.count_if(boundary & (F.col("batsman_runs") == 4)).alias("fours"),
             F.count_if(boundary & (F.col("batsman_runs") == 6)).alias("sixes"),
-            F.max_by(F.struct("dismissal_kind", "bowler"), F.when(role == out, when)).alias("end"),
         )
-        .where("first_named IS NOT NULL")
     )
+    ends = (
+        balls.where("player_dismissed IS NOT NULL")
+        .groupBy(F.col("id").alias("_id"), F.col("inning").alias("_inning"), plain_name("player_dismissed").alias("_player"))
+        .agg(F.max_by(F.struct("dismissal_kind", "bowler"), F.struct("over", "ball")).alias("end"))
+    )
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("inning").eqNullSafe(F.col("_inning")) & (F.col("player") == F.col("_player"))
     order = Window.partitionBy("id", "inning").orderBy("first_named")
-    return cards.select(
+    return cards.join(ends, same, "left").select(
         "id", "inning", "player", F.row_number().over(order).cast("long").alias("position"), "runs", "balls_faced", "fours", "sixes",
         "end.dismissal_kind", "end.bowler",
     )
