@@ -127,3 +127,22 @@ def test_null_profile_is_one_pass(spark, data_dir):
 def test_no_job_pairs_rows_without_a_key(spark, data_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, data_dir))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["deliveries_dedup", "batting_scorecards", "batting_averages"])
+def test_whole_balls_are_shuffled_only_if_their_hash_repeats(spark, data_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, data_dir))
+    tree = [ln.lstrip(" :+-") for ln in plan.split("\n\n")[0].splitlines()]
+    union = next(i for i, ln in enumerate(tree) if ln.startswith("Union"))
+    join = next(i for i, ln in enumerate(tree) if i > union and "Join" in ln)
+    assert not any(ln.startswith("Exchange") for ln in tree[union:join])
+    assert tree[join].startswith("BroadcastHashJoin")
+
+
+def test_scorecards_add_up_balls_by_hash(spark, data_dir):
+    plan = plan_of(jobs.batting_scorecards(spark, data_dir))
+    assert any("partial_min(" in block and "HashAggregate" in block.splitlines()[0] for block in plan.split("\n\n")[1:])
+
+
+def test_player_ratings_broadcast_no_players(spark, data_dir):
+    assert "Broadcast" not in plan_of(jobs.player_ratings(spark, data_dir))
