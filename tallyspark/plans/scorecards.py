@@ -257,7 +257,7 @@ def clean_balls(matches: DataFrame, deliveries: DataFrame, renames: DataFrame) -
     The season is the year of the match's date, written either way round. Renamed sides carry their latest name throughout.
     ``total_runs`` is worked out from its parts, which are never missing.
     """
-    balls = distinct_rows(deliveries)
+    balls = distinct_wide_rows(deliveries)
     season = F.coalesce(year_of("date"), year_of("date", "dd/MM/yyyy"))
     played = distinct_rows(matches.select("id", season.alias("season"), "venue"))
     known = balls.join(played, "id")
