@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -316,6 +317,17 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[i]["component_id"] == i and got[i]["kept"] for i in (300, 301, 302, 303))
 
 
+def test_links_among_near_copies_take_little_memory():
+    x = vector_duplicates.unit(1 + 0.01 * np.random.default_rng(1).normal(size=(8192, 16))).astype(np.float32)
+    graph = vector_duplicates.Graph(x, [])
+    tracemalloc.start()
+    a, _ = vector_duplicates.close_rows(graph, x[:512], 0.9, beam=len(x))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(a) == 512 * len(x)
+    assert peak < 24 * len(a)
+
+
 def test_vector_links_across_shards_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(vector_duplicates, "SHARD_ROWS", 100)
     monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", 60)
