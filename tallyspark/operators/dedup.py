@@ -36,16 +36,26 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 BITMAP_WORDS = 1 << 19
 
 
-def distinct_wide_rows(df: DataFrame) -> DataFrame:
+def distinct_wide_rows(df: DataFrame, series: list[str] | None = None, number: str | None = None) -> DataFrame:
     """The same rows as ``distinct_rows``, for large tables of wide rows of which few have copies.
 
-    Only hashes of all rows are shuffled. Those that occur more than once are marked in a bitmap of 4 MB, whatever the
-    size of the table, and rows whose hash isn't marked stay where they are. All others, among them the few that share a
-    mark by chance, are compared in full. ``df`` is read three times, so it must give the same rows each time.
+    Rows with the same values of ``series`` are looked at together. If each of them has its own ``number``, none has a copy. Only a
+    hash, a count and the set of numbers of each series are shuffled, and where a series is stored in one place, each task adds its
+    rows up first. Without a ``series``, each row is one by itself. Missing numbers, and those that differ by a multiple of 64,
+    count as repeated.
+
+    Series with repeated numbers are marked in a bitmap of 4 MB, whatever the size of the table, and rows of all others
+    stay where they are. Rows of marked series, among them the few that share a mark by chance, are compared in full.
+    ``df`` is read three times, so it must give the same rows each time.
     """
     word, bit = f"_hash & {BITMAP_WORDS - 1}L", "CAST(shiftrightunsigned(_hash, 58) AS INT)"
-    hashes = df.select(F.xxhash64("*").alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
-    marks = hashes.where("_rows > 1").groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("_marks"))
-    rows = df.withColumn("_hash", F.xxhash64("*")).withColumn("_word", F.expr(word)).join(F.broadcast(marks), "_word", "left")
+    series_hash = F.xxhash64(*(series or ["*"])).alias("_hash")
+    place = F.col(number).cast("long") if number else F.lit(0).cast("long")
+    numbers = df.select(series_hash, place.alias("_number")).groupBy("_hash").agg(
+        F.count(F.lit(1)).alias("_rows"), F.expr("bit_or(shiftleft(1L, CAST(_number & 63 AS INT)))").alias("_numbers")
+    )
+    repeated = numbers.where("_rows > coalesce(bit_count(_numbers), 0)")
+    marks = repeated.groupBy(F.expr(word).alias("_word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("_marks"))
+    rows = df.select("*", series_hash).withColumn("_word", F.expr(word)).join(F.broadcast(marks), "_word", "left")
     marked = F.expr(f"coalesce(shiftright(_marks, {bit}) & 1L, 0L) = 1L")
     return rows.where(~marked).select(*df.columns).union(distinct_rows(rows.where(marked).select(*df.columns)))

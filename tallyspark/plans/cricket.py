@@ -159,8 +159,8 @@ MATCHES_DEDUP_SQL = "SELECT DISTINCT * FROM matches"
 
 
 def deliveries_dedup(deliveries: DataFrame) -> DataFrame:
-    """Each distinct ball row once."""
-    return distinct_wide_rows(deliveries)
+    """Each distinct ball row once. Copies are looked for in overs in which a ball's number repeats."""
+    return distinct_wide_rows(deliveries, series=["id", "inning", "over"], number="ball")
 
 
 DELIVERIES_DEDUP_SQL = "SELECT DISTINCT * FROM deliveries"

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import plain_name
-from tallyspark.operators.dedup import distinct_wide_rows
-from tallyspark.plans.cricket import BALL_KEY
+from tallyspark.plans.cricket import BALL_KEY, deliveries_dedup
 from tallyspark.sources.stored import stored
 
 PRIOR_BALLS = 100
@@ -31,7 +30,7 @@ def player_ratings(deliveries: DataFrame) -> DataFrame:
     directly to where the squares of the effects are least. Rounds are stored; the driver sees only sums, so pairs and effects meet
     in merge joins: a broadcast in each round would send all players through it again and again.
     """
-    balls = distinct_wide_rows(deliveries.where("inning IN (1, 2) AND batsman IS NOT NULL").select(*BALL_KEY, "batsman", "bowler", "batsman_runs", "extras_type"))
+    balls = deliveries_dedup(deliveries.where("inning IN (1, 2) AND batsman IS NOT NULL").select(*BALL_KEY, "batsman", "bowler", "batsman_runs", "extras_type"))
     pairs = stored(
         balls.where(~F.col("extras_type").eqNullSafe("wides"))
         .groupBy(plain_name("batsman").alias("batsman"), plain_name("bowler").alias("bowler"))

@@ -14,16 +14,16 @@ from tallyspark.functions.dates import year_of
 from tallyspark.functions.numbers import percent, ratio
 from tallyspark.functions.predicates import equals_or_false
 from tallyspark.functions.text import plain_name
-from tallyspark.operators.dedup import distinct_rows, distinct_wide_rows
+from tallyspark.operators.dedup import distinct_rows
 from tallyspark.plans import sqltext as q
-from tallyspark.plans.cricket import BALL_KEY, BOWLER_DISMISSALS, ILLEGAL_BALL_EXTRAS
+from tallyspark.plans.cricket import BALL_KEY, BOWLER_DISMISSALS, ILLEGAL_BALL_EXTRAS, deliveries_dedup
 from tallyspark.plans.sides import SIDES_SQL, named_sides, side_names
 
 #: The way out that costs the side no wicket.
 NOT_OUT = "retired hurt"
 
 def _balls(deliveries: DataFrame, *columns: str) -> DataFrame:
-    return distinct_wide_rows(deliveries.select(*BALL_KEY, *columns))
+    return deliveries_dedup(deliveries.select(*BALL_KEY, *columns))
 
 
 def _faced() -> Column:
@@ -257,7 +257,7 @@ def clean_balls(matches: DataFrame, deliveries: DataFrame, renames: DataFrame) -
     The season is the year of the match's date, written either way round. Renamed sides carry their latest name throughout.
     ``total_runs`` is worked out from its parts, which are never missing.
     """
-    balls = distinct_wide_rows(deliveries)
+    balls = deliveries_dedup(deliveries)
     season = F.coalesce(year_of("date"), year_of("date", "dd/MM/yyyy"))
     played = distinct_rows(matches.select("id", season.alias("season"), "venue"))
     known = balls.join(played, "id")

@@ -23,3 +23,15 @@ def test_wide_rows_are_distinct_also_where_marks_are_shared(spark, monkeypatch,
 
 def test_an_empty_table_has_no_distinct_rows(spark):
     assert dedup.distinct_wide_rows(spark.createDataFrame([], "n long, name string")).isEmpty()
+
+
+@pytest.mark.parametrize("words", [1, dedup.BITMAP_WORDS])
+def test_copies_are_found_in_series_of_numbered_rows(spark, monkeypatch, words):
+    monkeypatch.setattr(dedup, "BITMAP_WORDS", words)
+    rows = [(s, n, "x") for s in range(50) for n in range(7)]
+    rows += rows[::9] * 2  # copies
+    rows += [(1, 2, "y"), (2, 66, "x"), (None, 1, "x"), (None, 1, "x"), (3, None, "x"), (3, None, "x"), (3, None, None), (99, None, "x"), (4, -1, "x"), (4, -1, "x")]
+    df = spark.createDataFrame(rows, "s long, n long, name string").repartition(7)
+    got = dedup.distinct_wide_rows(df, series=["s"], number="n")
+    assert got.columns == df.columns
+    assert Counter(map(tuple, got.collect())) == Counter(set(rows))

@@ -139,6 +139,12 @@ def test_whole_balls_are_shuffled_only_if_their_hash_repeats(spark, data_dir, na
     assert tree[join].startswith("BroadcastHashJoin")
 
 
+@pytest.mark.parametrize("name", ["deliveries_dedup", "batting_averages", "batsman_against_bowler"])
+def test_copies_of_balls_are_looked_for_by_over(spark, data_dir, name):
+    hashed = re.findall(r"xxhash64\(([^()]*)\)", plan_of(getattr(jobs, name)(spark, data_dir)))
+    assert {re.sub(r"#\d+L?", "", columns) for columns in hashed} == {"id, inning, over, 42"}
+
+
 def test_scorecards_add_up_balls_by_hash(spark, data_dir):
     plan = plan_of(jobs.batting_scorecards(spark, data_dir))
     assert any("partial_min(" in block and "HashAggregate" in block.splitlines()[0] for block in plan.split("\n\n")[1:])
