innings_totals: shuffle balls that differ in their over alone as one row

Symptom: innings_totals shuffled 236 MB to add up a ball table of 60 MB, because every distinct ball crossed the network to find its copies.
Evidence: over 13.5 million balls, 208 of the 236 MB were written by the step that removes copies, one row for each ball.
Fix: balls of an innings with the same number, runs, wicket and extras are grouped before the shuffle. Their overs are kept as a set of bits, so copies still count once, also across tasks.
Effect: at 1 GB of input CPU 533 -> 356 s, shuffle 3.39 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 2464 -> 1435 s, shuffle 26.21 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 560 -> 374 s, shuffle 3.39 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 805 -> 570 MB.

@@ -24,12 +24,23 @@ def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, counted: str | None = None) -> DataFrame:
     """One row per distinct row, all columns compared and NULL equal to NULL.
 
     Planned as a partial aggregation on every column before the shuffle.
+
+    For sums over the distinct rows, ``counted`` may name a column of whole numbers. Distinct rows that differ in it alone then
+    come as one row without it, and ``n_rows`` says how many they are. Far fewer rows are shuffled if many are alike otherwise.
+    Numbers that are not in the same run of 64 (0 to 63, 64 to 127 and so on) give separate rows, and so does a missing one.
     """
-    return df.distinct()
+    if counted is None:
+        return df.distinct()
+    others = [c for c in df.columns if c != counted]
+    return (
+        df.groupBy(*others, F.shiftright(counted, 6).alias("_run"))
+        .agg(F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, CAST({counted} & 63 AS INT)))), 1)").alias("n_rows"))
+        .drop("_run")
+    )
 
 
 #: Words of 64 bits in the bitmap by which ``distinct_wide_rows`` finds rows that may have copies.

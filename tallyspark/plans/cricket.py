@@ -667,14 +667,22 @@ BALL_KEY = ["id", "inning", "over", "ball"]
 INNINGS_INPUTS = [*BALL_KEY, "total_runs", "is_wicket", "extras_type"]
 
 
-def innings_measures():
-    """Per-innings aggregates over distinct balls: runs, wickets, balls, legal balls."""
+def innings_measures(n: str | None = None):
+    """Per-innings aggregates over distinct balls: runs, wickets, balls, legal balls.
+
+    Each row is one ball, or as many like it as column ``n`` says.
+    """
     legal = F.coalesce(~F.col("extras_type").isin(*ILLEGAL_BALL_EXTRAS), F.lit(True))
+    if n is None:
+        sums = F.sum("total_runs"), F.sum("is_wicket"), F.count(F.lit(1)), F.count_if(legal)
+    else:
+        sums = F.sum(F.col("total_runs") * F.col(n)), F.sum(F.col("is_wicket") * F.col(n)), F.sum(n), F.sum(F.when(legal, F.col(n)).otherwise(0))
+    runs, wickets, balls, legal_balls = sums
     return [
-        F.coalesce(F.sum("total_runs"), F.lit(0).cast("bigint")).alias("runs"),
-        F.sum("is_wicket").alias("wickets"),
-        F.count(F.lit(1)).alias("balls"),
-        F.count_if(legal).alias("legal_balls"),
+        F.coalesce(runs, F.lit(0).cast("bigint")).alias("runs"),
+        wickets.alias("wickets"),
+        balls.alias("balls"),
+        legal_balls.alias("legal_balls"),
     ]
 
 
@@ -684,12 +692,14 @@ def innings_totals(deliveries: DataFrame) -> DataFrame:
     Repeated balls are identical rows, and rows sharing a ball key are copies,
     so de-duplicating the key with the three measured columns removes exactly
     the repeats while shuffling seven narrow columns instead of whole rows.
+    Balls of an innings that differ in their over alone, such as all first
+    balls without a run, are shuffled as one row with their number.
     Copies collapse map-side before the de-duplication shuffle, and the
     per-innings sums are combined map-side before theirs, so neither a ball
     repeated many times nor a very long innings lands whole in one task.
     """
-    balls = distinct_rows(deliveries.select(*INNINGS_INPUTS))
-    return balls.groupBy("id", "inning").agg(*innings_measures())
+    balls = distinct_rows(deliveries.select(*INNINGS_INPUTS), counted="over")
+    return balls.groupBy("id", "inning").agg(*innings_measures("n_rows"))
 
 
 _ILLEGAL = ", ".join(f"'{e}'" for e in ILLEGAL_BALL_EXTRAS)

@@ -35,3 +35,16 @@ def test_copies_are_found_in_series_of_numbered_rows(spark, monkeypatch, words):
     got = dedup.distinct_wide_rows(df, series=["s"], number="n")
     assert got.columns == df.columns
     assert Counter(map(tuple, got.collect())) == Counter(set(rows))
+
+
+def test_distinct_rows_that_differ_in_a_number_alone_are_counted(spark):
+    numbers = [0, 1, 63, 64, 127, 128, -1, -64, -65, 2**63 - 1, -(2**63), None]
+    rows = [(name, n, x) for name in ("a", None) for n in numbers for x in (1, None)] + [("b", None, 1)]
+    df = spark.createDataFrame(rows * 3, "name string, n long, x long").repartition(5)
+    got = dedup.distinct_rows(df, counted="n")
+    assert got.columns == ["name", "x", "n_rows"]
+    counts = Counter()
+    for r in got.collect():
+        counts[r["name"], r["x"]] += r["n_rows"]
+    assert counts == Counter((name, x) for name, _, x in rows)
+    assert dedup.distinct_rows(df.limit(0), counted="n").isEmpty()

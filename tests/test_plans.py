@@ -106,6 +106,11 @@ def test_innings_shuffle_carries_only_the_ball_key_and_measures(spark, data_dir)
     assert _exchanges_fed_by_partial_aggregates(plan)
 
 
+def test_balls_that_differ_in_their_over_alone_are_shuffled_as_one_row(spark, data_dir):
+    shuffled = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(jobs.innings_totals(spark, data_dir)))
+    assert len(shuffled) == 2 and not any("over#" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("name", ["vaccination_report_conflicts", "deliveries_dedup", "matches_dedup"])
 def test_copies_collapse_before_every_shuffle(spark, data_dir, name):
     assert _exchanges_fed_by_partial_aggregates(plan_of(getattr(jobs, name)(spark, data_dir)))

@@ -315,6 +315,14 @@ def test_innings_totals_count_each_ball_once(spark):
     assert got == [(1, 1, 5, 1, 3, 2), (1, 3, 0, 0, 1, 1)]
 
 
+def test_innings_totals_count_alike_balls_of_all_overs_and_those_with_missing_numbers(spark):
+    rows = [{"over": over, "total_runs": 2, "is_wicket": 1} for over in (*range(100), None)]
+    rows += [{"over": None, "ball": None}, {"over": None, "ball": None, "total_runs": 3, "is_wicket": None, "extras_type": "noballs"}]
+    d = _deliveries(spark, [{"id": 1, "inning": 1, **r} for r in rows] * 2 + [{"id": None, "inning": None, "is_wicket": None}] * 2)
+    got = _values(cricket.innings_totals(d), "id", "inning", "runs", "wickets", "balls", "legal_balls")
+    assert sorted(got, key=str) == [(1, 1, 205, 101, 103, 102), (None, None, 0, None, 1, 1)]
+
+
 def test_season_deliveries_pads_matches_without_balls_and_drops_orphans(spark):
     m = _matches(spark, [{"id": 1, "date": "2010-04-01"}, {"id": 2, "date": "18/04/2008"}, {"id": 2, "date": "18/04/2008"}])
     d = _deliveries(spark, [{"id": 1, "ball": 1, "batsman": "A"}, {"id": 1, "ball": 2, "batsman": "B"},
