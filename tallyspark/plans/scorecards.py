@@ -18,6 +18,7 @@ from tallyspark.operators.dedup import distinct_rows
 from tallyspark.plans import sqltext as q
 from tallyspark.plans.cricket import BALL_KEY, BOWLER_DISMISSALS, ILLEGAL_BALL_EXTRAS, deliveries_dedup
 from tallyspark.plans.sides import SIDES_SQL, named_sides, side_names
+from tallyspark.sources.stored import stored
 
 #: The way out that costs the side no wicket.
 NOT_OUT = "retired hurt"
@@ -256,6 +257,9 @@ def clean_balls(matches: DataFrame, deliveries: DataFrame, renames: DataFrame) -
 
     The season is the year of the match's date, written either way round. Renamed sides carry their latest name throughout.
     ``total_runs`` is worked out from its parts, which are never missing.
+
+    Looking for copies reads a table three times. Balls without a match are therefore picked out in one pass and stored before
+    their copies are looked for, so that the table of all balls is not read three times for them.
     """
     balls = deliveries_dedup(deliveries)
     season = F.coalesce(year_of("date"), year_of("date", "dd/MM/yyyy"))
@@ -272,7 +276,8 @@ def clean_balls(matches: DataFrame, deliveries: DataFrame, renames: DataFrame) -
         F.coalesce(F.sum("total_runs").over(earlier), F.lit(0)).alias("runs_before"),
         F.coalesce(F.sum("is_wicket").over(earlier), F.lit(0)).alias("wickets_before"),
     )
-    return clean, balls.join(played, "id", "left_anti")
+    unmatched = stored(deliveries.join(matches, "id", "left_anti"), "clean_balls")
+    return clean, deliveries_dedup(unmatched)
 
 
 CLEAN_BALLS_SQL = f"""

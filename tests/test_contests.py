@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -180,6 +181,15 @@ def test_clean_balls_know_the_score_before_them(spark):
     assert tuples(unmatched, "id", "batsman") == [(9, " Kept As Is ")]
 
 
+def test_unmatched_balls_keep_missing_values_and_lose_their_copies(spark):
+    balls = [{"id": None, "batsman": None}, {"id": None, "ball": None}, {"id": 9, "fielder": "F"}, {"id": 9}]
+    deliveries = table(spark, "deliveries", balls * 3)
+    for matches in ([{"id": 1}], [{"id": None}], []):
+        clean, unmatched = scorecards.clean_balls(table(spark, "matches", matches), deliveries, table(spark, "side_renames", []))
+        assert clean.isEmpty()
+        assert Counter(unmatched.collect()) == Counter(table(spark, "deliveries", balls).collect())
+
+
 # ---------------------------------------------------------------- ratings
 
 

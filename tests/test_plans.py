@@ -11,7 +11,7 @@ import pytest
 
 from tallyspark import jobs
 from tallyspark.__main__ import job_names
-from tallyspark.plans import cricket, epidemic
+from tallyspark.plans import cricket, epidemic, scorecards
 from tallyspark.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -150,6 +150,12 @@ def test_copies_of_balls_are_looked_for_by_over(spark, data_dir, name):
     assert {re.sub(r"#\d+L?", "", columns) for columns in hashed} == {"id, inning, over, 42"}
 
 
+def test_copies_of_unmatched_balls_are_looked_for_among_these_alone(spark, data_dir):
+    tables = [read_table(spark, data_dir, name) for name in ("matches", "deliveries", "side_renames")]
+    _, unmatched = scorecards.clean_balls(*tables)
+    assert not any("deliveries.parquet" in block for block in scans(plan_of(unmatched)))
+
+
 def test_scorecards_add_up_balls_by_hash(spark, data_dir):
     plan = plan_of(jobs.batting_scorecards(spark, data_dir))
     assert any("partial_min(" in block and "HashAggregate" in block.splitlines()[0] for block in plan.split("\n\n")[1:])
