@@ -7,9 +7,10 @@ Two documents are linked when their sets share at least 75 % of their union. The
 2. Documents that share a key meet in one group. Linked documents miss each other with a probability of
    ``(1 - 0.75) ** KEYS``, about 4e-15, less than that of a clash of hashes; sets with few n-grams never do.
    Keys that more than ``COMMON`` documents have, such as those of a licence or a cookie notice, would bring crowds
-   of unlike documents together. A document goes without them if ``RARE`` of its ``LOW`` smallest hashes are rare,
-   and looks for partners by all of these instead. To share none of them with a linked document, ``RARE`` of the
-   ``LOW`` smallest hashes of both would have to be in one of the two only, which is as unlikely as the above.
+   of unlike documents together. A document that has one among its keys goes without them if ``RARE`` of its ``LOW``
+   smallest hashes are rare, and looks for partners by all of these instead. To share none of them with a linked
+   document, ``RARE`` of the ``LOW`` smallest hashes of both would have to be in one of the two only, which is as
+   unlikely as the above.
 3. Each group is arranged as a tree. A node holds the OR of the bitmaps below it and the range of set sizes.
    Two trees are walked together, and a pair of nodes is left out when no pair of documents below it can
    share enough, or when all of them are connected already.
@@ -208,6 +209,19 @@ def _linked(members: DataFrame, docs: DataFrame, full: bool) -> DataFrame:
     return written(both.where(7 * shared >= 3 * total).select("a", "b"), "ngram_join")
 
 
+def _keys() -> Column:
+    """The hashes by which a set looks for partners, from its ``low`` hashes, those of them that are ``common`` and ``n_shingles``.
+
+    The first ones are enough unless one of these is common. A hash that a linked set shares with them is then rare, so that
+    set has it among its keys too, whether it goes by its first or by its rare ones.
+    """
+    # All but short sets need only their first keys: with 0.75 n n-grams in common, one is among the first n / 4 + 1.
+    needed = F.least(F.lit(KEYS), (F.col("n_shingles") / 4).cast("int") + 1)
+    first, rare = F.slice("low", F.lit(1), needed), F.array_except("low", "common")
+    all_rare = F.col("common").isNull() | ~F.arrays_overlap(first, F.col("common"))
+    return F.when(all_rare, first).when(F.size(rare) >= RARE, rare).otherwise(F.array_union(first, rare))
+
+
 def _row_key() -> Column:
     """A hash of a row's id and text. Only rows that have both in common share it."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -235,11 +249,7 @@ def _components(docs: DataFrame) -> DataFrame:
     common = written(common, "ngram_join")
     maybe = sets_once.select("id", "low").mapInArrow(_keys_of(key_filter(common)), "id long, key long")
     commons = maybe.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common"))
-    # All but short sets need only their first keys: with 0.75 n n-grams in common, one is among the first n / 4 + 1.
-    needed = F.least(F.lit(KEYS), (F.col("n_shingles") / 4).cast("int") + 1)
-    first, rare = F.slice("low", F.lit(1), needed), F.array_except("low", "common")
-    keys = F.when(F.col("common").isNull(), first).when(F.size(rare) >= RARE, rare).otherwise(F.array_union(first, rare))
-    keyed = sets_once.select("id", "low", "n_shingles").join(commons, "id", "left").select("id", F.explode(keys).alias("key"))
+    keyed = sets_once.select("id", "low", "n_shingles").join(commons, "id", "left").select("id", F.explode(_keys()).alias("key"))
     keyed = written(keyed, "ngram_join")
     shared = keyed.join(keyed.groupBy("key").count().where("count > 1").select("key"), "key")
     members = written(shared.join(sets_once.select("id", "n_shingles", "bits"), "id").withColumn("component_id", F.col("id")), "ngram_join")

@@ -66,6 +66,14 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_sets_look_for_partners_by_their_first_hashes_unless_one_is_common(spark):
+    low = list(range(72))
+    rows = [(None, 400), ([24, 71], 400), ([3], 400), (low[:30], 400), ([9], 20), ([5], 20)]
+    df = spark.createDataFrame([(i, low[:n], common, n) for i, (common, n) in enumerate(rows)], "i int, low array<long>, common array<long>, n_shingles long")
+    got = [r[0] for r in df.orderBy("i").select(ngram_join._keys()).collect()]
+    assert got == [low[:24], low[:24], low[:3] + low[4:], low[:24] + low[30:], low[:6], low[:20]]
+
+
 def test_near_duplicates_equal_all_pairs(spark, texts):
     sets = [shingle_set(t) for t in texts]
     group = list(range(len(texts)))
